@@ -1,0 +1,25 @@
+"""Join helpers: size-checked broadcasts."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup table may have to be broadcast. A
+# dimension row is a name and an id, so this stays well below the default
+# broadcast size limit of executors.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when its row count is proven small.
+
+    The table is persisted and counted first, so the count and the later join
+    share one computation. Above the limit it is returned as is and the join
+    falls back to a shuffle (with adaptive skew handling).
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
