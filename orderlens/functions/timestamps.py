@@ -32,8 +32,8 @@ _DAMAGED_DAY_FIRST = (
 _DASH_DATE = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
 
 # Clock tokens after lower-casing, trimming and removing dots.
-_CLOCK_COLON = r"^([0-9]{1,2})(:([0-9]{2}))?(:([0-9]{2}))? *(am|pm)?$"
-_CLOCK_HMM = r"^([0-9]{1,2})([0-9]{2}) *(am|pm)?$"
+# Groups: hour, minute, second of the colon form; hour, minute of the HMM form; am/pm.
+_CLOCK = r"^(?:([0-9]{1,2})(?::([0-9]{2}))?(?::([0-9]{2}))?|([0-9]{1,2})([0-9]{2})) *(am|pm)?$"
 
 
 def repair_timestamp_text(c: Column) -> Column:
@@ -66,21 +66,33 @@ def parse_day_first(c: Column) -> Column:
     return F.when(c.rlike(_DAY_FIRST), _timestamp_from_parts(parts))
 
 
-def parse_export_time(c: Column) -> Column:
-    """Repair and read one exported order or delivery time.
+def export_time_parts(c: Column) -> Column:
+    """Day, month, year, hour, minute and second text of damaged day-first text, or null.
 
-    Equivalent to ``parse_day_first(repair_timestamp_text(c))`` but done with
-    one anchored pattern on the trimmed text, so the expression stays small
-    even where the optimizer copies it into pushed-down filters.
+    Done with one anchored pattern on the trimmed text; equivalent to
+    checking ``repair_timestamp_text(c)`` against the repaired shape.
     """
     t = strip_ws(c)
-    parts = F.split(F.regexp_replace(t, _DAMAGED_DAY_FIRST, "$1/$2/$3/$4/$5/$6"), "/")
-    return F.when(t.rlike(_DAMAGED_DAY_FIRST), _timestamp_from_parts(parts))
+    return F.when(t.rlike(_DAMAGED_DAY_FIRST),
+                  F.split(F.regexp_replace(t, _DAMAGED_DAY_FIRST, "$1/$2/$3/$4/$5/$6"), "/"))
+
+
+def parse_export_time(c: Column) -> Column:
+    """Repair and read one exported order or delivery time (single expression)."""
+    return _timestamp_from_parts(export_time_parts(c))
 
 
 def with_export_time(df: DataFrame, src: str, dst: str | None = None) -> DataFrame:
-    """Read the exported time text in ``src`` into the timestamp column ``dst``."""
-    return df.withColumn(dst or src, parse_export_time(F.col(src)))
+    """Read the exported time text in ``src`` into the timestamp column ``dst``.
+
+    The text is split into its parts in one projection and the parts are
+    combined in the next, so the pattern runs once per row and the generated
+    code stays small.
+    """
+    tmp = f"_{src}_parts"
+    return (df.withColumn(tmp, export_time_parts(F.col(src)))
+              .withColumn(dst or src, _timestamp_from_parts(F.col(tmp)))
+              .drop(tmp))
 
 
 def parse_dash_date(c: Column) -> Column:
@@ -99,36 +111,36 @@ def clock_token(c: Column) -> Column:
     return strip_ws(F.regexp_replace(F.lower(strip_ws(c)), r"\.", ""))
 
 
-def clock_seconds(t: Column) -> Column:
-    """Seconds since midnight of a normalised clock token (see ``clock_token``).
+def clock_parts(t: Column) -> Column:
+    """Hour, minute, second and am/pm text of a normalised clock token, or null."""
+    return F.when(t.rlike(_CLOCK), F.split(F.regexp_replace(t, _CLOCK, "$1$4/$2$5/$3/$6"), "/"))
+
+
+def clock_seconds(parts: Column) -> Column:
+    """Seconds since midnight from ``clock_parts``; null when out of range.
 
-    The token may be an hour with optional ``:MM`` and ``:SS``, or a three- or
-    four-digit ``HMM``, each with an optional ``am``/``pm`` (with or without a
-    space). With am/pm the hour must be 1 to 12 (12am is 0, 12pm is 12);
-    without, 0 to 23. Blank or unreadable tokens give null.
+    With am/pm the hour must be 1 to 12 (12am is 0, 12pm is 12); without,
+    0 to 23. Minutes and seconds must be 0 to 59.
     """
-    colon = t.rlike(_CLOCK_COLON)
-    hmm = t.rlike(_CLOCK_HMM)
-    digits = F.regexp_extract(t, r"^[0-9:]+", 0)
-    groups = F.split(digits, ":")
-    hour = (F.when(colon, F.try_element_at(groups, F.lit(1)))
-             .when(hmm, F.substring(digits, 1, F.length(digits) - 2))).try_cast("int")
-    minute = F.coalesce(F.when(colon, F.try_element_at(groups, F.lit(2)))
-                        .when(hmm, F.substring(digits, -2, 2)).try_cast("int"), F.lit(0))
-    second = F.coalesce(F.when(colon, F.try_element_at(groups, F.lit(3))).try_cast("int"), F.lit(0))
-    meridian = F.nullif(F.regexp_extract(t, r"(am|pm)$", 1), F.lit(""))
-
-    hour24 = (F.when(meridian.isNull() & hour.between(0, 23), hour)
-              .when(meridian.isNotNull() & hour.between(1, 12),
-                    F.pmod(hour, F.lit(12)) + F.when(meridian == "pm", F.lit(12)).otherwise(F.lit(0))))
-    valid = (colon | hmm) & hour24.isNotNull() & minute.between(0, 59) & second.between(0, 59)
-    return F.when(valid, hour24 * 3600 + minute * 60 + second)
+    hour = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    minute = F.coalesce(F.try_element_at(parts, F.lit(2)).try_cast("int"), F.lit(0))
+    second = F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(0))
+    meridian = F.try_element_at(parts, F.lit(4))
+    hour24 = (F.when(meridian == "", F.when(hour.between(0, 23), hour))
+               .when(hour.between(1, 12), F.pmod(hour, F.lit(12)) + F.when(meridian == "pm", F.lit(12)).otherwise(F.lit(0))))
+    return F.when(minute.between(0, 59) & second.between(0, 59), hour24 * 3600 + minute * 60 + second)
 
 
 def with_clock_seconds(df: DataFrame, src: str, dst: str) -> DataFrame:
-    """Normalise the clock token in ``src`` and read it into ``dst`` (seconds)."""
-    tmp = f"_{src}_token"
-    return (df.withColumn(tmp, clock_token(F.col(src)))
+    """Read the clock token in ``src`` into ``dst`` (seconds since midnight).
+
+    The token is trimmed, lower-cased and stripped of dots. It may be an hour
+    with optional ``:MM`` and ``:SS``, or a three- or four-digit ``HMM``, each
+    with an optional ``am``/``pm`` (with or without a space). Blank or
+    unreadable tokens give null. Parts are projected before they are combined.
+    """
+    tmp = f"_{src}_parts"
+    return (df.withColumn(tmp, clock_parts(clock_token(F.col(src))))
               .withColumn(dst, clock_seconds(F.col(tmp)))
               .drop(tmp))
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import approx, cleaning, kpi
-from orderlens.plans.orders import fact_table
+from orderlens.operators import approx, behavior, cleaning, kpi
+from orderlens.plans.orders import cleaned_orders, fact_table
 from orderlens.sources.tables import read_order_exports
 
 
@@ -88,3 +89,22 @@ def approx_delivery_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """An approximate 0.995 delivery-minutes cap and the rows above it."""
     checked = cleaning.checked_exports(read_order_exports(spark, data_dir), fill_platform=False)
     return approx.delivery_cap(checked)
+
+
+def repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the same person's previous order at the same restaurant."""
+    gaps = behavior.repurchase_gaps(fact_table(spark, data_dir))
+    return gaps.select("source_file", "export_row", "customer_id", "restaurant_id", "ordered_time", "prev_time",
+                       "repurchase_gap_days")
+
+
+def order_value_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Food cost per item and delivery minutes per currency unit of each timed order."""
+    timed = cleaned_orders(spark, data_dir).where(F.col("ordered_time").isNotNull())
+    return behavior.value_ratios(timed).select("source_file", "export_row", "customer_id", "cost_per_item",
+                                               "mins_per_currency")
+
+
+def behavior_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven behaviour metrics per account holder."""
+    return behavior.behavior_metrics(fact_table(spark, data_dir))

@@ -10,17 +10,30 @@ from orderlens.functions.calendar import (
 from orderlens.functions.text import canonical_platform, canonical_restaurant, content_hash
 from orderlens.functions.timestamps import with_export_time
 from orderlens.operators import cleaning, quality, star
+from orderlens.plans.base import materialize, raw_inputs
 from orderlens.sources.tables import read_order_exports
 
 CONTENT_ID_COLUMNS = cleaning.ORDER_CONTENT_COLUMNS
 
 
-def cleaned_orders(spark: SparkSession, data_dir: str, with_order_id: bool = False) -> DataFrame:
-    return cleaning.clean_exports(read_order_exports(spark, data_dir), with_order_id=with_order_id)
+def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned order table with content order ids, written once (see ``base``)."""
+    return materialize(spark, "orders_clean", raw_inputs(data_dir, "order_exports"),
+                       lambda: cleaning.clean_exports(read_order_exports(spark, data_dir), with_order_id=True))
 
 
 def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return star.star_schema(cleaned_orders(spark, data_dir, with_order_id=True))
+    """The three dimensions and the fact table, each written once."""
+    inputs = raw_inputs(data_dir, "order_exports")
+    clean = cleaned_orders(spark, data_dir)
+    dims = {
+        "dim_platform": materialize(spark, "dim_platform", inputs, lambda: star.dim_platform(clean)),
+        "dim_date": materialize(spark, "dim_date", inputs, lambda: star.dim_date(clean)),
+        "dim_restaurant": materialize(spark, "dim_restaurant", inputs, lambda: star.dim_restaurant(clean)),
+    }
+    fact = materialize(spark, "fact_orders", inputs, lambda: star.fact_orders(
+        clean, dims["dim_platform"], dims["dim_date"], dims["dim_restaurant"]))
+    return {**dims, "fact_orders": fact}
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +42,7 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, checked orders: one row per exported row with delivery flags and calendar fields."""
-    return cleaned_orders(spark, data_dir)
+    return cleaned_orders(spark, data_dir).select(*cleaning.CLEAN_COLUMNS)
 
 
 def repair_order_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +87,7 @@ def empty_columns_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null share of every cleaned order column, highest first."""
-    return quality.missing_rates(cleaned_orders(spark, data_dir))
+    return quality.missing_rates(clean_order_exports(spark, data_dir))
 
 
 def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,17 +131,17 @@ def order_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical platforms numbered 1..n in first-seen order."""
-    return star.dim_platform(cleaned_orders(spark, data_dir))
+    return star_tables(spark, data_dir)["dim_platform"]
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed order dates with first-seen ids and calendar attributes."""
-    return star.dim_date(cleaned_orders(spark, data_dir))
+    return star_tables(spark, data_dir)["dim_date"]
 
 
 def dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical restaurant names numbered 1..n in first-seen order."""
-    return star.dim_restaurant(cleaned_orders(spark, data_dir))
+    return star_tables(spark, data_dir)["dim_restaurant"]
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
