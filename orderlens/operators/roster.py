@@ -65,18 +65,26 @@ def shift_intervals(parsed: DataFrame) -> DataFrame:
     return df.withColumn("work_hours", F.coalesce(F.col("hours_num"), interval_hours))
 
 
+def parsed_shift_rows(sheets: DataFrame) -> DataFrame:
+    """Every roster row parsed, with its interval and work hours (raw text kept)."""
+    return shift_intervals(parse_roster_rows(sheets))
+
+
+def distinct_shifts(rows: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
+    """Distinct dated shifts from parsed rows; rows without a valid date are dropped."""
+    return (rows.where(F.col("date_parsed").isNotNull())
+                .select(*by, F.col("date_parsed").alias("date"), F.col("shift_type_std").alias("shift_type"),
+                        "shift_start_dt", "shift_end_dt", "work_hours")
+                .distinct())
+
+
 def roster_shifts(sheets: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
-    """Distinct dated shifts per person; rows without a valid date are dropped."""
-    shifts = shift_intervals(parse_roster_rows(sheets))
-    return (shifts.where(F.col("date_parsed").isNotNull())
-                  .select(*by, F.col("date_parsed").alias("date"), F.col("shift_type_std").alias("shift_type"),
-                          "shift_start_dt", "shift_end_dt", "work_hours")
-                  .distinct())
+    """Distinct dated shifts per person from raw roster rows."""
+    return distinct_shifts(parsed_shift_rows(sheets), by)
 
 
-def unusable_roster_rows(sheets: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
-    """Roster rows that give no dated shift or no work interval, with the first reason."""
-    parsed = parse_roster_rows(sheets.dropDuplicates([*by, "sheet_row"]))
+def unusable_rows(parsed: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
+    """Parsed roster rows that give no dated shift or no work interval, with the first reason."""
     empty = (F.col("date").isNull() & F.col("shift_start").isNull() & F.col("shift_end").isNull()
              & F.col("shift_type").isNull() & F.col("hours").isNull())
     no_times = ~is_day_off(F.col("shift_type_std")) & (F.col("start_s").isNull() | F.col("end_s").isNull())
@@ -84,7 +92,13 @@ def unusable_roster_rows(sheets: DataFrame, by: Sequence[str] = PERSON) -> DataF
                .when(F.col("date_parsed").isNull(), F.lit("bad_date"))
                .when(no_times, F.lit("no_times")))
     return (parsed.select(*by, "sheet_row", reason.alias("reason"))
-                  .where(F.col("reason").isNotNull()))
+                  .where(F.col("reason").isNotNull())
+                  .dropDuplicates([*by, "sheet_row"]))
+
+
+def unusable_roster_rows(sheets: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
+    """Roster rows that give no dated shift or no work interval, with the first reason."""
+    return unusable_rows(parsed_shift_rows(sheets), by)
 
 
 def shift_type_labels(sheets: DataFrame) -> DataFrame:

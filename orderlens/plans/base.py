@@ -25,7 +25,7 @@ from orderlens.session import new_run_dir
 from orderlens.sources.tables import table_path
 
 _lock = threading.Lock()
-_written: dict[tuple[str, str], str] = {}
+_written: dict[tuple[str, str], DataFrame] = {}
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -47,13 +47,14 @@ def materialize(spark: SparkSession, name: str, inputs: list[str], build) -> Dat
     """Write ``build()`` once per application and input state; return it read back."""
     key = (spark.sparkContext.applicationId, f"{name}:{input_fingerprint(spark, inputs)}")
     with _lock:
-        path = _written.get(key)
-    if path is None:
+        table = _written.get(key)
+    if table is None:
         path = new_run_dir(spark, name)
         build().write.mode("overwrite").parquet(path)
+        table = spark.read.parquet(path)
         with _lock:
-            _written[key] = path
-    return spark.read.parquet(path)
+            _written[key] = table
+    return table
 
 
 def raw_inputs(data_dir: str, *names: str) -> list[str]:

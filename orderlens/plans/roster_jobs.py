@@ -19,10 +19,17 @@ ENRICHED_COLUMNS = (
 )
 
 
+def roster_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every roster sheet row parsed once, written (see ``base``)."""
+    return materialize(spark, "roster_rows", raw_inputs(data_dir, "roster_sheets"),
+                       lambda: roster.parsed_shift_rows(read_roster_sheets(spark, data_dir)))
+
+
 def shifts_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct roster shifts, written once (see ``base``)."""
+    """Distinct roster shifts, written once."""
+    rows = roster_rows_table(spark, data_dir)
     return materialize(spark, "roster_shifts", raw_inputs(data_dir, "roster_sheets"),
-                       lambda: roster.roster_shifts(read_roster_sheets(spark, data_dir)))
+                       lambda: roster.distinct_shifts(rows))
 
 
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +51,7 @@ def roster_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusable_roster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster rows that give no dated shift or no work interval."""
-    return roster.unusable_roster_rows(read_roster_sheets(spark, data_dir))
+    return roster.unusable_rows(roster_rows_table(spark, data_dir))
 
 
 def shift_type_normalization(spark: SparkSession, data_dir: str) -> DataFrame:

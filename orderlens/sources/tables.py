@@ -51,8 +51,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    Parsing exported text is CPU-bound, and a table stored as one small file
+    would otherwise be parsed by a single task. Large inputs have many splits
+    and are returned unchanged, so this never shuffles big data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return spread_small_input(spark.read.schema(schema).parquet(path))
 
 
 def read_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
