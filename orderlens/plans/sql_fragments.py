@@ -9,10 +9,11 @@ so agreement is a real check.
 
 from __future__ import annotations
 
-_REPAIRED = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?"
+# Anchored, because regexp_extract searches for the leftmost match.
+_REPAIRED = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
-_CLOCK = r"(?:([0-9]{1,2})(?::([0-9]{2}))?(?::([0-9]{2}))?|([0-9]{1,2})([0-9]{2})) *(am|pm)?"
-_DASH_DATE = r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})"
+_CLOCK = r"^(?:([0-9]{1,2})(?::([0-9]{2}))?(?::([0-9]{2}))?|([0-9]{1,2})([0-9]{2})) *(am|pm)?$"
+_DASH_DATE = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
 
 EXPORTED = ("platform", "order_number", "ordered_time", "delivered_time", "order_status", "restaurant_name",
             "restaurant_category", "restaurant_type", "payment_type", "deliver_address", "items_count",
