@@ -47,13 +47,15 @@ def read_export_stream(spark: SparkSession, data_dir: str, files_per_trigger: in
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def type_exports(raw: DataFrame) -> DataFrame:
+def type_exports(raw: DataFrame, fill_platform_by_row: bool = True) -> DataFrame:
     """Row-level typing of exports: times, delivery checks, amounts and the platform.
 
-    A null platform takes the file name row by row, and no outlier cap applies,
-    so only a bad delivery time is nulled.
+    A null platform takes the file name row by row (unless switched off), and
+    no outlier cap applies, so only a bad delivery time is nulled.
     """
-    df = raw.withColumn("platform", F.coalesce(F.col("platform"), cleaning.file_label(F.col("source_file"))))
+    df = raw
+    if fill_platform_by_row:
+        df = df.withColumn("platform", F.coalesce(F.col("platform"), cleaning.file_label(F.col("source_file"))))
     df = with_export_time(with_export_time(df, "ordered_time"), "delivered_time")
     df = cleaning.delivery_time_checks(df)
     return (df.withColumn("total_paid", plain_decimal(F.col("total_paid")))
@@ -144,7 +146,7 @@ def order_versions(batch: DataFrame) -> DataFrame:
     The platform gets the cleaning's file-level fill, which sees whole export
     files because the stream reads whole files per batch.
     """
-    typed = type_exports(cleaning.fill_platform_from_file(batch))
+    typed = type_exports(cleaning.fill_platform_from_file(batch), fill_platform_by_row=False)
     return (typed.where(F.col("order_number").isNotNull())
                  .select("customer_id", canonical_platform(F.col("platform")).alias("platform"),
                          "order_number", "source_file", "export_row", "ingested_at", "order_status",
