@@ -16,6 +16,12 @@ def money_sum(c: Column) -> Column:
     return F.coalesce(F.sum(scaled), F.lit(0)).cast("double") / F.lit(float(MONEY_SCALE))
 
 
+def money_mean(c: Column) -> Column:
+    """Mean of the non-null values of a money column, from the exact sum; null when none."""
+    scaled = F.round(c * F.lit(MONEY_SCALE)).cast("long")
+    return F.try_divide(F.sum(scaled).cast("double"), F.count(c) * F.lit(float(MONEY_SCALE)))
+
+
 def exact_median(c: Column) -> Column:
     """Exact, linearly interpolated median of non-null values."""
     return F.percentile(c, F.lit(0.5))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.aggregates import exact_median, money_sum
+from orderlens.functions.aggregates import exact_median, money_mean, money_sum
 
 PERSON = ("customer_id",)
 PAYDAY_WEEKDAY = 4  # Friday, with Monday as 0
@@ -66,7 +66,7 @@ def spend_by(df: DataFrame, bucket: str, by: Sequence[str] = PERSON,
     v = F.col("value")
     return (long.where(F.col(bucket).isNotNull())
                 .groupBy(*by, "value_name", bucket)
-                .agg(F.count(v).alias("orders"), F.avg(v).alias("mean"), exact_median(v).alias("median"),
+                .agg(F.count(v).alias("orders"), money_mean(v).alias("mean"), exact_median(v).alias("median"),
                      money_sum(v).alias("sum")))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.aggregates import exact_median, exact_quantile, money_sum, share
+from orderlens.functions.aggregates import exact_median, exact_quantile, money_mean, money_sum, share
 from orderlens.functions.calendar import late_night_flag, month_key, week_start
 
 PERSON = ("customer_id",)
@@ -23,7 +23,7 @@ def _spend_measures():
     return [
         F.count_distinct("order_id").alias("orders_cnt"),
         money_sum(F.col("total_paid")).alias("total_spend"),
-        F.avg("total_paid").alias("aov"),
+        money_mean(F.col("total_paid")).alias("aov"),
         exact_median(F.col("delivery_minutes")).alias("median_delivery"),
     ]
 
@@ -51,7 +51,7 @@ def kpi_overall(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
     return (fact.groupBy(*by)
             .agg(F.count_distinct("order_id").alias("orders"),
                  money_sum(F.col("total_paid")).alias("total_spend"),
-                 F.avg("total_paid").alias("aov"),
+                 money_mean(F.col("total_paid")).alias("aov"),
                  exact_median(F.col("delivery_minutes")).alias("median_delivery"),
                  F.avg("fees_ratio").alias("avg_fees_ratio"),
                  share(late_night_flag(F.col("order_hour"))).alias("late_night_share"),
@@ -64,7 +64,7 @@ def kpi_overall_outliers_removed(fact: DataFrame, by: Sequence[str] = PERSON) ->
     return (fact.groupBy(*by)
             .agg(F.count_distinct("order_id").alias("orders"),
                  money_sum(F.col("total_paid")).alias("total_spend"),
-                 F.avg("total_paid").alias("aov"),
+                 money_mean(F.col("total_paid")).alias("aov"),
                  exact_median(minutes).alias("median_delivery"),
                  F.count_if(F.col("delivery_minutes_outlier")).alias("outliers")))
 

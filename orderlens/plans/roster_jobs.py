@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.aggregates import exact_median, exact_quantile
+from orderlens.functions.aggregates import exact_median, exact_quantile, money_mean
 from orderlens.functions.timestamps import minutes_between
 from orderlens.operators import finance, roster
 from orderlens.plans.base import materialize, raw_inputs
@@ -133,7 +133,7 @@ def shift_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, average spend and median delivery per matched shift type."""
     e = enriched_orders(spark, data_dir).where(F.col("shift_type").isNotNull())
     return (e.groupBy("customer_id", "shift_type")
-             .agg(F.count_distinct("order_id").alias("orders"), F.avg("total_paid").alias("avg_spend"),
+             .agg(F.count_distinct("order_id").alias("orders"), money_mean(F.col("total_paid")).alias("avg_spend"),
                   exact_median(F.col("delivery_minutes")).alias("median_delivery"))
              .orderBy("customer_id", F.desc("orders"), "shift_type"))
 
