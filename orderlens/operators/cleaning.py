@@ -102,18 +102,20 @@ def delivery_cap(df: DataFrame, quantile: float = OUTLIER_QUANTILE) -> DataFrame
     return df.agg(F.percentile(F.col("delivery_minutes"), F.lit(quantile)).alias("_cap"))
 
 
-def flag_outliers(df: DataFrame, cap: DataFrame) -> DataFrame:
+def flag_outliers(df: DataFrame, cap: DataFrame, null_minutes: bool = False) -> DataFrame:
     """Flag minutes below 0 or above the cap and null their delivery time.
 
     ``cap`` is a one-row frame, so the cross join is a broadcast of one row.
-    The minutes themselves are kept.
+    The minutes themselves are kept unless ``null_minutes`` is set.
     """
     m = F.col("delivery_minutes")
     out = df.crossJoin(F.broadcast(cap))
     flag = F.coalesce((m < 0) | (m > F.col("_cap")), F.lit(False))
-    return (out.withColumn("delivery_minutes_outlier", flag)
-               .withColumn("delivered_time", F.when(~flag, F.col("delivered_time")))
-               .drop("_cap"))
+    out = (out.withColumn("delivery_minutes_outlier", flag)
+              .withColumn("delivered_time", F.when(~flag, F.col("delivered_time"))))
+    if null_minutes:
+        out = out.withColumn("delivery_minutes", F.when(~flag, m))
+    return out.drop("_cap")
 
 
 def parse_amounts(df: DataFrame) -> DataFrame:
@@ -139,17 +141,18 @@ def checked_exports(raw: DataFrame, fill_platform: bool = True) -> DataFrame:
 
 
 def clean_exports(raw: DataFrame, quantile: float = OUTLIER_QUANTILE,
-                  with_order_id: bool = False) -> DataFrame:
+                  with_order_id: bool = False, null_outlier_minutes: bool = False) -> DataFrame:
     """The cleaned order table: one typed, checked row per exported row.
 
     With ``with_order_id`` a content-derived ``order_id`` is added first, from
-    the raw text, so that identical exported rows share an id.
+    the raw text, so that identical exported rows share an id. Outliers keep
+    their minutes unless ``null_outlier_minutes`` is set.
     """
     base = raw.withColumn("order_id", content_hash(ORDER_CONTENT_COLUMNS)) if with_order_id else raw
     checked = checked_exports(base)
     # The cap needs only the minutes, which do not depend on the platform fill.
     cap = delivery_cap(checked_exports(raw, fill_platform=False), quantile)
-    flagged = flag_outliers(checked, cap)
+    flagged = flag_outliers(checked, cap, null_outlier_minutes)
     out = order_calendar(parse_amounts(flagged))
     cols = list(CLEAN_COLUMNS) + (["order_id"] if with_order_id else [])
     return out.select(*cols)

@@ -127,10 +127,14 @@ def _work_rank() -> Column:
 
 
 def order_time_keys(orders: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
-    """Distinct ``(person, order_date, ordered_time)`` of timed orders."""
+    """Distinct ``(person, ordered_time)`` of timed orders, with ``order_date``.
+
+    The date is derived after the de-duplication, so the result stays
+    partitioned by person and time, the key of the joins that follow.
+    """
     return (orders.where(F.col("ordered_time").isNotNull())
-                  .select(*by, F.to_date("ordered_time").alias("order_date"), "ordered_time")
-                  .distinct())
+                  .select(*by, "ordered_time").distinct()
+                  .withColumn("order_date", F.to_date("ordered_time")))
 
 
 def work_shifts(shifts: DataFrame) -> DataFrame:
@@ -173,9 +177,10 @@ def day_off_by_date(shifts: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
                                         F.min("work_hours").alias("work_hours"))
 
 
-def roster_context(keys: DataFrame, shifts: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
+def roster_context(keys: DataFrame, shifts: DataFrame, by: Sequence[str] = PERSON,
+                   span_midnight: bool = False) -> DataFrame:
     """Shift fields per ``(person, ordered_time)``: the work match, else the day off, else null."""
-    work = best_work_match(keys, shifts, by).drop("candidates", "shift_date")
+    work = best_work_match(keys, shifts, by, span_midnight).drop("candidates", "shift_date")
     work = work.select(*by, "ordered_time", *[F.col(c).alias(f"w_{c}") for c in
                                               ("shift_type", "shift_start_dt", "shift_end_dt", "work_hours")],
                        F.lit(True).alias("_work"))
@@ -193,18 +198,24 @@ def roster_context(keys: DataFrame, shifts: DataFrame, by: Sequence[str] = PERSO
     )
 
 
-def enrich_with_roster(orders: DataFrame, shifts: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
+def enrich_with_roster(orders: DataFrame, shifts: DataFrame, by: Sequence[str] = PERSON,
+                       span_midnight: bool = False, unmatched_workday: int | None = 1) -> DataFrame:
     """Timed orders with their shift, workday flag and minutes after the shift end.
 
-    One output row per timed input row. ``is_workday`` is 0 only on a day off,
-    so orders without any roster match count as workdays.
+    One output row per timed input row. ``is_workday`` is 0 only on a day off;
+    orders without any roster match get ``unmatched_workday`` (1 by default, so
+    they count as workdays; ``None`` leaves them out of workday shares). With
+    ``span_midnight`` a shift also matches on the dates after its start date.
     """
     require_columns(orders, ["ordered_time", *by], "orders")
     timed = orders.where(F.col("ordered_time").isNotNull())
-    ctx = roster_context(order_time_keys(timed, by), shifts, by)
+    ctx = roster_context(order_time_keys(timed, by), shifts, by, span_midnight)
     out = timed.join(ctx, [*by, "ordered_time"], "left")
     mins = minutes_between(F.col("shift_end_dt"), F.col("ordered_time"))
-    return (out.withColumn("is_workday", F.when(is_day_off(F.col("shift_type")), F.lit(0)).otherwise(F.lit(1)))
+    unmatched = F.col("shift_type").isNull() & F.col("shift_start_dt").isNull()
+    workday = (F.when(is_day_off(F.col("shift_type")), F.lit(0))
+                .when(unmatched, F.lit(unmatched_workday).cast("int")).otherwise(F.lit(1)))
+    return (out.withColumn("is_workday", workday)
                .withColumn("mins_after_shift_end", mins)
                .withColumn("is_after_shift", F.when(mins.isNotNull(), (mins >= 0).cast("int"))))
 

@@ -74,11 +74,12 @@ def fee_features(df: DataFrame) -> DataFrame:
 
 
 def fact_orders(clean: DataFrame, platforms: DataFrame, dates: DataFrame,
-                restaurants: DataFrame) -> DataFrame:
+                restaurants: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """One fact row per cleaned row, with surrogate keys and fee features.
 
     ``clean`` must carry ``order_id`` (see ``clean_exports(with_order_id=True)``)
     or it is derived here from the content columns still present.
+    ``extra_columns`` keeps further cleaned columns (such as ``items_count``).
     """
     df = clean if "order_id" in clean.columns else clean.withColumn(
         "order_id", content_hash([c for c in ORDER_CONTENT_COLUMNS if c in clean.columns]))
@@ -91,7 +92,7 @@ def fact_orders(clean: DataFrame, platforms: DataFrame, dates: DataFrame,
             .join(restaurants.withColumnRenamed("restaurant", "restaurant_std"), "restaurant_std", "left")
             .join(F.broadcast(dates.select(F.col("date").alias("order_date"), "date_id")), "order_date", "left"))
     df = fee_features(df).withColumn("is_weekend", weekend_flag(F.col("order_date")))
-    return df.select(*FACT_COLUMNS)
+    return df.select(*FACT_COLUMNS, *[c for c in extra_columns if c not in FACT_COLUMNS])
 
 
 def star_schema(clean: DataFrame) -> dict[str, DataFrame]:

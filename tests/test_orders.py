@@ -115,3 +115,14 @@ def test_one_pattern_parse_equals_the_repair_chain(spark, medium_dir, odd_dir):
         cmp = texts.select(parse_export_time(F.col("t")).alias("a"),
                            parse_day_first(repair_timestamp_text(F.col("t"))).alias("b"))
         assert cmp.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_outlier_minutes_option_and_extra_columns(spark):
+    raw = exports(spark, SIX_ORDERS + [{**SIX_ORDERS[0], "items_count": "2"}])
+    clean = cleaning.clean_exports(raw, with_order_id=True, null_outlier_minutes=True)
+    rows = by_row(clean)
+    assert rows[3]["delivery_minutes_outlier"] and rows[3]["delivery_minutes"] is None
+    tables = star.star_schema(clean)
+    fact = star.fact_orders(clean, tables["dim_platform"], tables["dim_date"], tables["dim_restaurant"],
+                            extra_columns=("items_count",))
+    assert by_row(fact)[6]["items_count"] == 2

@@ -5,9 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
-from builders import exports, menu, roster
+from builders import menu, roster
 from orderlens.operators import finance, menu as menu_ops, roster as roster_ops, shift_timing
 from orderlens.operators.checks import MissingColumnError
 
@@ -151,3 +150,10 @@ def test_template_timing(spark):
 def test_template_timing_needs_a_time_column(spark):
     with pytest.raises(MissingColumnError):
         shift_timing.fix_shift_timing(spark.createDataFrame([("x",)], "shift_type string"))
+
+
+def test_enrichment_options(orders, shifts):
+    spanning = {r["export_row"]: r for r in roster_ops.enrich_with_roster(orders, shifts, span_midnight=True).collect()}
+    assert spanning[4]["shift_type"] == "night shift" and spanning[4]["is_workday"] == 1
+    unknown = {r["export_row"]: r for r in roster_ops.enrich_with_roster(orders, shifts, unmatched_workday=None).collect()}
+    assert unknown[2]["is_workday"] is None and unknown[4]["is_workday"] == 0 and unknown[0]["is_workday"] == 1
