@@ -110,3 +110,27 @@ def avg_orders_per_week(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFram
     return (weekly.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("active_weeks"),
                  F.avg("orders").alias("avg_orders_per_week")))
+
+
+def repeat_purchase_rate(gaps: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
+    """Per person and month: orders, repeat orders (an earlier order at the same restaurant) and their share.
+
+    ``gaps`` is the output of ``behavior.repurchase_gaps`` (timed rows with ``prev_time``).
+    """
+    repeat_id = F.when(F.col("prev_time").isNotNull(), F.col("order_id"))
+    monthly = (gaps.groupBy(*by, month_key(F.col("ordered_time")).alias("month"))
+                   .agg(F.count_distinct("order_id").alias("orders"),
+                        F.count_distinct(repeat_id).alias("repeat_orders"),
+                        F.count_distinct("restaurant_id").alias("restaurants")))
+    return monthly.withColumn("repeat_share", F.col("repeat_orders") / F.col("orders"))
+
+
+def delivery_time_by_restaurant(fact: DataFrame) -> DataFrame:
+    """Per restaurant over all accounts: exact median and p90 delivery minutes, with and without outliers."""
+    m = F.col("delivery_minutes")
+    kept = F.when(~F.col("delivery_minutes_outlier"), m)
+    return (fact.groupBy("restaurant_id")
+                .agg(F.count(m).alias("timed"), exact_median(m).alias("median_delivery"),
+                     exact_quantile(m, 0.9).alias("p90_delivery"), F.count(kept).alias("timed_without_outliers"),
+                     exact_median(kept).alias("median_without_outliers"),
+                     exact_quantile(kept, 0.9).alias("p90_without_outliers")))

@@ -108,3 +108,13 @@ def order_value_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def behavior_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven behaviour metrics per account holder."""
     return behavior.behavior_metrics(fact_table(spark, data_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account holder's monthly share of orders at a restaurant they had ordered from before."""
+    return kpi.repeat_purchase_rate(behavior.repurchase_gaps(fact_table(spark, data_dir)))
+
+
+def delivery_time_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery-time percentiles per restaurant over all accounts, with and without outliers."""
+    return kpi.delivery_time_by_restaurant(fact_table(spark, data_dir))

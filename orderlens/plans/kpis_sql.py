@@ -118,3 +118,22 @@ UNION ALL SELECT customer_id, 'avg_repurchase_gap_days', avg_repurchase_gap_days
 UNION ALL SELECT customer_id, 'avg_cost_per_item', avg_cost_per_item FROM wide
 UNION ALL SELECT customer_id, 'avg_fees_ratio', avg_fees_ratio FROM wide
 UNION ALL SELECT customer_id, 'avg_mins_per_currency', avg_mins_per_currency FROM wide"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH {STAR_CTES}, {_GAPS},
+g AS (SELECT gaps.*, f.order_id FROM gaps JOIN fact f USING (source_file, export_row, customer_id, restaurant_id,
+                                                              ordered_time))
+SELECT customer_id, strftime(ordered_time, '%Y-%m') AS month, count(DISTINCT order_id) AS orders,
+       count(DISTINCT CASE WHEN prev_time IS NOT NULL THEN order_id END) AS repeat_orders,
+       count(DISTINCT restaurant_id) AS restaurants,
+       count(DISTINCT CASE WHEN prev_time IS NOT NULL THEN order_id END) / count(DISTINCT order_id) AS repeat_share
+FROM g GROUP BY ALL"""
+
+DELIVERY_TIME_BY_RESTAURANT_SQL = f"""
+WITH {STAR_CTES}
+SELECT restaurant_id, count(delivery_minutes) AS timed, quantile_cont(delivery_minutes, 0.5) AS median_delivery,
+       quantile_cont(delivery_minutes, 0.9) AS p90_delivery,
+       count(CASE WHEN NOT delivery_minutes_outlier THEN delivery_minutes END) AS timed_without_outliers,
+       quantile_cont(CASE WHEN NOT delivery_minutes_outlier THEN delivery_minutes END, 0.5) AS median_without_outliers,
+       quantile_cont(CASE WHEN NOT delivery_minutes_outlier THEN delivery_minutes END, 0.9) AS p90_without_outliers
+FROM fact GROUP BY restaurant_id"""

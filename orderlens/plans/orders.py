@@ -152,3 +152,8 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per month with the total and timed row counts."""
     return quality.fact_audit(fact_table(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export month, the rows that belong to an earlier order month and how late they came."""
+    return quality.late_arrivals(clean_order_exports(spark, data_dir))

@@ -91,3 +91,15 @@ WITH {STAR_CTES}
 SELECT strftime(ordered_time, '%Y-%m') AS month, count(*) AS rows,
        (SELECT count(*) FROM fact) AS total_rows, (SELECT count(ordered_time) FROM fact) AS timed_rows
 FROM fact WHERE ordered_time IS NOT NULL GROUP BY 1"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {CLEAN_CTES},
+d AS (SELECT nullif(regexp_extract(source_file, '(^|/)([0-9]{{4}}-[0-9]{{2}})/', 2), '') AS export_month,
+             ordered_time FROM clean),
+e AS (SELECT export_month,
+             CAST(datediff('month', date_trunc('month', ordered_time), CAST(export_month || '-01' AS DATE))
+                  AS INTEGER) AS delay
+      FROM d WHERE export_month IS NOT NULL AND ordered_time IS NOT NULL)
+SELECT export_month, count(*) AS rows, count(*) FILTER (WHERE delay > 0) AS late_rows,
+       max(greatest(delay, 0)) AS max_months_late
+FROM e GROUP BY export_month"""

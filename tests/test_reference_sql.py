@@ -76,6 +76,9 @@ PAIRS = [
     (streaming_jobs.streaming_daily_spend, streaming_sql.STREAMING_DAILY_SPEND_SQL),
     (streaming_jobs.streaming_order_enrichment, streaming_sql.STREAMING_ORDER_ENRICHMENT_SQL),
     (streaming_jobs.export_upsert_merge, streaming_sql.EXPORT_UPSERT_MERGE_SQL),
+    (kpis.repeat_purchase_rate, kpis_sql.REPEAT_PURCHASE_RATE_SQL),
+    (kpis.delivery_time_by_restaurant, kpis_sql.DELIVERY_TIME_BY_RESTAURANT_SQL),
+    (orders.late_arrival_report, orders_sql.LATE_ARRIVAL_REPORT_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in PAIRS]
