@@ -85,3 +85,30 @@ def spend_day_extremes(day_summary: DataFrame, by: Sequence[str] = PERSON, k: in
         sides.append(ranked.select(*by, F.lit(side).alias("side"), F.col("rank").cast("int"),
                                    "day_of_month", "mean"))
     return sides[0].unionByName(sides[1])
+
+
+# The four cycle buckets the cash-flow tables group by.
+CYCLE_BUCKETS = ("is_payday", "days_since_payday", "is_near_rent_due", "day_of_month")
+
+
+def spend_by_cycles(df: DataFrame, buckets: Sequence[str] = CYCLE_BUCKETS, by: Sequence[str] = PERSON,
+                    values: Sequence[str] = SPEND_VALUES) -> DataFrame:
+    """``spend_by`` for several buckets in one pass: one grouping set per bucket.
+
+    The result has a ``bucket`` column naming the grouping and ``bucket_value``
+    holding its value; ``spend_by(df, b)`` equals the rows with ``bucket == b``.
+    """
+    long = df.unpivot([*by, *buckets], list(values), "value_name", "value")
+    v = F.col("value")
+    sets = [[*by, "value_name", b] for b in buckets]
+    agg = long.groupingSets(sets, *by, "value_name", *buckets).agg(
+        F.count(v).alias("orders"), money_mean(v).alias("mean"), exact_median(v).alias("median"),
+        money_sum(v).alias("sum"), *[F.grouping(b).alias(f"_g_{b}") for b in buckets])
+    which = F.lit(None).cast("string")
+    value = F.lit(None).cast("int")
+    for b in buckets:
+        which = F.when(F.col(f"_g_{b}") == 0, F.lit(b)).otherwise(which)
+        value = F.when(F.col(f"_g_{b}") == 0, F.col(b).cast("int")).otherwise(value)
+    return (agg.select(*by, "value_name", which.alias("bucket"), value.alias("bucket_value"),
+                       "orders", "mean", "median", "sum")
+               .where(F.col("bucket_value").isNotNull()))

@@ -9,6 +9,7 @@ function of the raw input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.session import new_run_dir
 from orderlens.operators import behavior, cleaning, finance, kpi, menu, roster, shift_timing, star
@@ -60,8 +61,12 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     shifts = write("roster_shifts", roster.roster_shifts(sheets), staging=True)
     enriched = write("orders_enriched_roster", roster.enrich_with_roster(fact, shifts))
     money = write("orders_finance_context", finance.finance_context(enriched))
+    # All eight cash-flow tables come from one grouping-sets aggregation.
+    cycles = write("cash_flow_cycles", finance.spend_by_cycles(money), staging=True)
     for name, bucket, value in CASH_FLOW_TABLES:
-        write(name, finance.spend_by(money, bucket, values=(value,)).drop("value_name"))
+        table = cycles.where((F.col("bucket") == bucket) & (F.col("value_name") == value))
+        write(name, table.select("customer_id", F.col("bucket_value").alias(bucket), "orders", "mean", "median",
+                                 "sum"))
 
     features = write("menu_features", menu.menu_features(menus))
     profile = write("restaurant_profile", menu.restaurant_profile(features))

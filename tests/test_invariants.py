@@ -139,3 +139,13 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, small_dir, job)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def test_one_pass_cycle_tables_equal_single_bucket_tables(spark, small_dir):
+    from orderlens.operators import finance
+    money = roster_jobs.finance_orders(spark, small_dir)
+    cycles = finance.spend_by_cycles(money)
+    for bucket in finance.CYCLE_BUCKETS:
+        one = sorted(tuple(r) for r in finance.spend_by(money, bucket).collect())
+        many = sorted(tuple(r) for r in cycles.where(F.col("bucket") == bucket).drop("bucket").collect())
+        assert one == many, bucket
