@@ -149,3 +149,28 @@ def test_one_pass_cycle_tables_equal_single_bucket_tables(spark, small_dir):
         one = sorted(tuple(r) for r in finance.spend_by(money, bucket).collect())
         many = sorted(tuple(r) for r in cycles.where(F.col("bucket") == bucket).drop("bucket").collect())
         assert one == many, bucket
+
+
+def _stream_source(small_dir: str) -> str:
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{src}/order_exports.parquet")
+    shutil.copy(f"{small_dir}/order_exports.parquet", f"{src}/order_exports.parquet/part-0.parquet")
+    shutil.copy(f"{small_dir}/roster_sheets.parquet", f"{src}/roster_sheets.parquet")
+    return src
+
+
+def test_daily_spend_and_merge_streams_survive_restarts(spark, small_dir):
+    src = _stream_source(small_dir)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spend_1 = sorted(stream_exports.maintain_daily_spend(spark, src, f"{out}/spend", f"{out}/spend_ck").collect())
+    merged_1 = sorted(stream_exports.merge_export_batches(spark, src, f"{out}/merge", f"{out}/merge_ck").collect())
+    shifts = roster_jobs.shifts_table(spark, small_dir)
+    enriched_1 = stream_exports.enrich_stream_batches(spark, src, shifts, f"{out}/enrich", f"{out}/enrich_ck").count()
+    # The same export file arrives a second time; then every stream restarts on its checkpoint.
+    shutil.copy(f"{small_dir}/order_exports.parquet", f"{src}/order_exports.parquet/part-1.parquet")
+    spend_2 = sorted(stream_exports.maintain_daily_spend(spark, src, f"{out}/spend", f"{out}/spend_ck").collect())
+    merged_2 = sorted(stream_exports.merge_export_batches(spark, src, f"{out}/merge", f"{out}/merge_ck").collect())
+    enriched_2 = stream_exports.enrich_stream_batches(spark, src, shifts, f"{out}/enrich", f"{out}/enrich_ck").count()
+    assert spend_1 == spend_2
+    assert merged_1 == merged_2
+    assert enriched_1 == enriched_2
