@@ -91,6 +91,7 @@ def test_identical_rows_share_an_order_id(spark):
 
 
 def test_platform_fill_is_per_file(spark):
+    # Invented rows: one file without any platform value, one with a value on only some rows.
     rows = [
         {"source_file": "exports/u1/a0/2024-03/other app.csv", "platform": None, "ordered_time": "01/03/2024 10:00"},
         {"source_file": "exports/u1/a0/2024-03/deliveroo.csv", "platform": None, "ordered_time": "01/03/2024 10:00"},
@@ -101,6 +102,7 @@ def test_platform_fill_is_per_file(spark):
 
 
 def test_amounts_are_plain_decimals_only(spark):
+    # Made-up amount texts, damaged on purpose.
     texts = ["12.40", " 3 ", "£12.40", "1,250.00", "NaN", "", None, "x", "-2.5", "+1", ".5", "1d"]
     df = exports(spark, [{"total_paid": t} for t in texts])
     got = [r["total_paid"] for r in cleaning.parse_amounts(df).orderBy("export_row").collect()]

@@ -6,7 +6,7 @@ import pytest
 
 from oracle import compare, duck_connection
 from orderlens.plans import (
-    kpis, kpis_sql, menu_jobs, menu_sql, orders, orders_sql, roster_jobs, roster_sql)
+    kpis, kpis_sql, menu_jobs, menu_sql, orders, orders_sql, refresh, refresh_sql, roster_jobs, roster_sql)
 from orderlens.streaming import jobs as streaming_jobs
 from orderlens.streaming import streaming_sql
 
@@ -79,6 +79,7 @@ PAIRS = [
     (kpis.repeat_purchase_rate, kpis_sql.REPEAT_PURCHASE_RATE_SQL),
     (kpis.delivery_time_by_restaurant, kpis_sql.DELIVERY_TIME_BY_RESTAURANT_SQL),
     (orders.late_arrival_report, orders_sql.LATE_ARRIVAL_REPORT_SQL),
+    (refresh.full_refresh_job, refresh_sql.FULL_REFRESH_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in PAIRS]

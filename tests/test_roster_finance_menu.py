@@ -135,6 +135,7 @@ def test_menu_flags_and_profile(spark):
 
 
 def test_template_timing(spark):
+    # Invented orders with raw shift types.
     df = spark.createDataFrame(
         [(T(2024, 3, 5, 23, 30), "Night Shift "), (T(2024, 3, 5, 16, 0), "evenning shift"),
          (T(2024, 3, 5, 16, 0), "cover shift"), (T(2024, 3, 5, 16, 0), None)],
