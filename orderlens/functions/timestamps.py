@@ -56,8 +56,11 @@ def _timestamp_from_parts(parts: Column) -> Column:
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
-    sec = F.coalesce(part(6), F.lit(0)).cast("decimal(16,6)")
-    return F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), sec)
+    sec = F.coalesce(part(6), F.lit(0))
+    # Year 0 and a 60th second do not exist; make_timestamp would accept and roll them over.
+    possible = (part(3) >= 1) & (sec <= 59)
+    return F.when(possible, F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5),
+                                                     sec.cast("decimal(16,6)")))
 
 
 def parse_day_first(c: Column) -> Column:

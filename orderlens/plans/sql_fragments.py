@@ -42,7 +42,8 @@ def repair(x: str) -> str:
 def parse_repaired(r: str) -> str:
     def g(i: int) -> str:
         return f"regexp_extract({r}, '{_REPAIRED}', {i})"
-    return (f"CASE WHEN regexp_full_match({r}, '{_REPAIRED}') THEN try(make_timestamp("
+    return (f"CASE WHEN regexp_full_match({r}, '{_REPAIRED}') AND {g(3)}::BIGINT >= 1 "
+            f"AND coalesce(nullif({g(7)}, '')::BIGINT, 0) <= 59 THEN try(make_timestamp("
             f"{g(3)}::BIGINT, {g(2)}::BIGINT, {g(1)}::BIGINT, {g(4)}::BIGINT, {g(5)}::BIGINT, "
             f"coalesce(nullif({g(7)}, '')::DOUBLE, 0))) END")
 
