@@ -29,14 +29,23 @@ FACT_COLUMNS = (
 def number_first_seen(df: DataFrame, key: str, id_col: str) -> DataFrame:
     """Number the distinct values of ``key`` 1..n by their first row.
 
-    The ranking window sees one row per distinct value, so the single
-    partition it needs holds a dimension, not the orders.
+    Members are bucketed by the minute of their first row. Buckets follow the
+    first-seen order, so a member's id is the number of members in earlier
+    buckets plus its rank inside its bucket. The ranking runs per bucket, and
+    the running total that needs one ordered partition sees one row per
+    bucket, not one per member.
     """
     firsts = (df.where(F.col(key).isNotNull())
                 .groupBy(key)
                 .agg(F.min(F.struct(*FIRST_SEEN)).alias("_first")))
-    ranked = firsts.withColumn(id_col, F.row_number().over(Window.orderBy("_first")).cast("int"))
-    return ranked.select(key, id_col)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    firsts = firsts.withColumn("_bucket", F.timestamp_diff("MINUTE", epoch, F.col("_first.ingested_at")))
+    sizes = firsts.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = firsts.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy("_first")))
+    return (ranked.join(offsets, ranked["_bucket"].eqNullSafe(offsets["_bucket"]))
+                  .select(key, (F.col("_offset") + F.col("_rank")).cast("int").alias(id_col)))
 
 
 def with_canonical_names(clean: DataFrame) -> DataFrame:
