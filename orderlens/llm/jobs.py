@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import contamination, near_duplicates, packing, token_files, tokens
+from orderlens.llm import (
+    contamination, language, near_duplicates, neighbours, packing, quality, repeated_lines, repeated_passages, token_files, tokens, url_rules)
 from orderlens.llm.staging import staged
 from orderlens.session import new_run_dir
 
+#: Host, path and verdict of the rules for crawled pages.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -66,3 +70,48 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: list[tuple[str, str, str]] = URL_RULES) -> DataFrame:
+    """Allow or block every crawled page by the longest rule that fits its URL."""
+    return url_rules.judge_urls(_table(spark, data_dir, "pages"), spark.createDataFrame(rules, "host string, path string, verdict string"))
+
+
+def _remainder(n: int) -> Column:
+    """A fixed split of documents into ``n`` parts, for held-out rows."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(n))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality; a quarter of the labels is held out of the training."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = quality.train_quality(docs, labels.where(_remainder(4) != 2))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= quality.KEEP_FROM).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents; a fifth of them is held out of the training."""
+    docs = _table(spark, data_dir, "documents")
+    prototypes = language.train_prototypes(docs.where(_remainder(5) != 0))
+    return language.identify_languages(docs, prototypes).select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all 200-byte strings that occur more than once in the documents.
+
+    One row per document with what was removed and the digest of the remaining bytes.
+    """
+    return repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the runs of 50 words or more, in whole lines, that stood earlier."""
+    return repeated_lines.remove_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
