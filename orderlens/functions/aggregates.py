@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is summed as whole ten-thousandths in a 64-bit integer, so a sum is
-# exact and does not depend on how rows are split over partitions.
-MONEY_SCALE = 10_000
+# Amounts are summed as decimals with ten places, so a sum is exact and does not
+# depend on how rows are split over partitions. Amounts from this size on would
+# not fit there; they are summed as doubles.
+HUGE_AMOUNT = 1e15
+
+
+def _total(c: Column) -> Column:
+    huge = F.abs(c) >= F.lit(HUGE_AMOUNT)
+    exact = F.sum(F.when(~huge, c).cast("decimal(28,10)")).cast("double")
+    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(F.sum(F.when(huge, c)), F.lit(0.0))
 
 
 def money_sum(c: Column) -> Column:
-    """Exact sum of a money column; 0 when every value is null."""
-    scaled = F.round(c * F.lit(MONEY_SCALE)).cast("long")
-    return F.coalesce(F.sum(scaled), F.lit(0)).cast("double") / F.lit(float(MONEY_SCALE))
+    """Sum of a money column; 0 when every value is null."""
+    return _total(c)
 
 
 def money_mean(c: Column) -> Column:
-    """Mean of the non-null values of a money column, from the exact sum; null when none."""
-    scaled = F.round(c * F.lit(MONEY_SCALE)).cast("long")
-    return F.try_divide(F.sum(scaled).cast("double"), F.count(c) * F.lit(float(MONEY_SCALE)))
+    """Mean of the non-null values of a money column; null when none."""
+    return F.try_divide(_total(c), F.count(c))
 
 
 def exact_median(c: Column) -> Column:

@@ -1,8 +1,8 @@
 """Approximate aggregates for very large inputs, with stated error bounds.
 
 ``percentile_approx`` returns one of the input values with a rank error of
-at most ``1 / accuracy`` of the group size; ``approx_count_distinct`` is a
-HyperLogLog++ sketch. Both merge map-side, so a hot group costs one small
+at most ``1 / accuracy`` of the group size; distinct counts use
+theta sketches. Both merge map-side, so a hot group costs one small
 sketch per partition instead of a full sort of its values.
 """
 
@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 # Rank error 1 / ACCURACY: 0.0001 of the group size, far inside +-0.01.
 ACCURACY = 10_000
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-
-# Groups whose estimate is below this are counted exactly instead. With a
-# 1% sketch error, any group with fewer than 100 distinct ids is far below it.
-EXACT_BELOW = 1_000
+# The distinct-count sketch holds 2**14 ids: it is exact up to that many, and
+# its relative standard error beyond is 0.8 %.
+DISTINCT_SKETCH_BITS = 14
 
 
 def daily_delivery_percentiles(fact: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
@@ -32,22 +29,11 @@ def daily_delivery_percentiles(fact: DataFrame, accuracy: int = ACCURACY) -> Dat
             .select("date", "timed", F.col("_q")[0].alias("approx_median"), F.col("_q")[1].alias("approx_p90")))
 
 
-def distinct_orders_by_restaurant(fact: DataFrame, rsd: float = DISTINCT_RSD,
-                                  exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct orders per restaurant: a sketch for big groups, exact for small ones.
-
-    The sketch pass gives every restaurant an estimate and its row count. Only
-    the rows of restaurants estimated below ``exact_below`` are then counted
-    exactly (a semi join keeps the second pass small), and the exact count
-    replaces the estimate there.
-    """
-    est = fact.groupBy("restaurant_id").agg(
-        F.approx_count_distinct("order_id", rsd).alias("_approx"), F.count(F.lit(1)).alias("rows"))
-    small = est.where(F.col("_approx") < exact_below).select("restaurant_id")
-    exact = (fact.join(small, "restaurant_id", "left_semi")
-                 .groupBy("restaurant_id").agg(F.count_distinct("order_id").alias("_exact")))
-    return (est.join(exact, "restaurant_id", "left")
-               .select("restaurant_id", F.coalesce("_exact", "_approx").cast("long").alias("approx_orders"), "rows"))
+def distinct_orders_by_restaurant(fact: DataFrame, sketch_bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
+    """Distinct orders per restaurant, exact while a restaurant's ids fit into the sketch."""
+    sketch = F.theta_sketch_agg("order_id", sketch_bits)
+    return (fact.groupBy("restaurant_id").agg(sketch.alias("_sketch"), F.count(F.lit(1)).alias("rows"))
+            .select("restaurant_id", F.theta_sketch_estimate("_sketch").alias("approx_orders"), "rows"))
 
 
 def delivery_cap(checked: DataFrame, quantile: float = 0.995, accuracy: int = ACCURACY) -> DataFrame:

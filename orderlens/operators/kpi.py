@@ -71,13 +71,12 @@ def kpi_overall_outliers_removed(fact: DataFrame, by: Sequence[str] = PERSON) ->
 
 def platform_split(fact: DataFrame, by: Sequence[str] = PERSON,
                    with_customers: bool = False) -> DataFrame:
-    """Distinct orders and spend per person and platform, most orders first."""
+    """Distinct orders and spend per person and platform."""
     measures = [F.count_distinct("order_id").alias("orders"),
                 money_sum(F.col("total_paid")).alias("spend")]
     if with_customers:
         measures.append(F.count_distinct("customer_id").alias("customers"))
-    return (fact.groupBy(*by, "platform_id").agg(*measures)
-            .orderBy(*by, F.desc("orders"), "platform_id"))
+    return fact.groupBy(*by, "platform_id").agg(*measures)
 
 
 def top_restaurants(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
@@ -90,11 +89,10 @@ def top_restaurants(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
 
 
 def restaurant_order_counts(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
-    """Distinct timed orders per person and restaurant, highest first."""
+    """Distinct timed orders per person and restaurant."""
     timed = fact.where(F.col("ordered_time").isNotNull())
     return (timed.groupBy(*by, "restaurant_id")
-            .agg(F.count_distinct("order_id").alias("orders_cnt"))
-            .orderBy(*by, F.desc("orders_cnt"), "restaurant_id"))
+            .agg(F.count_distinct("order_id").alias("orders_cnt")))
 
 
 def weekly_order_counts(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
@@ -112,16 +110,20 @@ def avg_orders_per_week(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFram
                  F.avg("orders").alias("avg_orders_per_week")))
 
 
-def repeat_purchase_rate(gaps: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
-    """Per person and month: orders, repeat orders (an earlier order at the same restaurant) and their share.
+def repeat_purchase_rate(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
+    """Per person and month: orders, repeat orders and their share.
 
-    ``gaps`` is the output of ``behavior.repurchase_gaps`` (timed rows with ``prev_time``).
+    An order repeats if the person had ordered at the restaurant at an earlier time. Further
+    copies of an exported row are the same order and make no repeat.
     """
-    repeat_id = F.when(F.col("prev_time").isNotNull(), F.col("order_id"))
-    monthly = (gaps.groupBy(*by, month_key(F.col("ordered_time")).alias("month"))
-                   .agg(F.count_distinct("order_id").alias("orders"),
-                        F.count_distinct(repeat_id).alias("repeat_orders"),
-                        F.count_distinct("restaurant_id").alias("restaurants")))
+    timed = fact.where(F.col("ordered_time").isNotNull())
+    first = timed.groupBy(*by, "restaurant_id").agg(F.min("ordered_time").alias("_first"))
+    repeat_id = F.when(F.col("ordered_time") > F.col("_first"), F.col("order_id"))
+    monthly = (timed.join(first, [*by, "restaurant_id"])
+                    .groupBy(*by, month_key(F.col("ordered_time")).alias("month"))
+                    .agg(F.count_distinct("order_id").alias("orders"),
+                         F.count_distinct(repeat_id).alias("repeat_orders"),
+                         F.count_distinct("restaurant_id").alias("restaurants")))
     return monthly.withColumn("repeat_share", F.col("repeat_orders") / F.col("orders"))
 
 

@@ -112,7 +112,7 @@ def behavior_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account holder's monthly share of orders at a restaurant they had ordered from before."""
-    return kpi.repeat_purchase_rate(behavior.repurchase_gaps(fact_table(spark, data_dir)))
+    return kpi.repeat_purchase_rate(fact_table(spark, data_dir))
 
 
 def delivery_time_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:

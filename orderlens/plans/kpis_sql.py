@@ -120,13 +120,13 @@ UNION ALL SELECT customer_id, 'avg_fees_ratio', avg_fees_ratio FROM wide
 UNION ALL SELECT customer_id, 'avg_mins_per_currency', avg_mins_per_currency FROM wide"""
 
 REPEAT_PURCHASE_RATE_SQL = f"""
-WITH {STAR_CTES}, {_GAPS},
-g AS (SELECT gaps.*, f.order_id FROM gaps JOIN fact f USING (source_file, export_row, customer_id, restaurant_id,
-                                                              ordered_time))
+WITH {STAR_CTES},
+g AS (SELECT *, ordered_time > min(ordered_time) OVER (PARTITION BY customer_id, restaurant_id) AS again
+      FROM fact WHERE ordered_time IS NOT NULL)
 SELECT customer_id, strftime(ordered_time, '%Y-%m') AS month, count(DISTINCT order_id) AS orders,
-       count(DISTINCT CASE WHEN prev_time IS NOT NULL THEN order_id END) AS repeat_orders,
+       count(DISTINCT CASE WHEN again THEN order_id END) AS repeat_orders,
        count(DISTINCT restaurant_id) AS restaurants,
-       count(DISTINCT CASE WHEN prev_time IS NOT NULL THEN order_id END) / count(DISTINCT order_id) AS repeat_share
+       count(DISTINCT CASE WHEN again THEN order_id END) / count(DISTINCT order_id) AS repeat_share
 FROM g GROUP BY ALL"""
 
 DELIVERY_TIME_BY_RESTAURANT_SQL = f"""

@@ -134,8 +134,7 @@ def shift_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     e = enriched_orders(spark, data_dir).where(F.col("shift_type").isNotNull())
     return (e.groupBy("customer_id", "shift_type")
              .agg(F.count_distinct("order_id").alias("orders"), money_mean(F.col("total_paid")).alias("avg_spend"),
-                  exact_median(F.col("delivery_minutes")).alias("median_delivery"))
-             .orderBy("customer_id", F.desc("orders"), "shift_type"))
+                  exact_median(F.col("delivery_minutes")).alias("median_delivery")))
 
 
 def post_shift_orders(spark: SparkSession, data_dir: str) -> DataFrame:

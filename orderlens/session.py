@@ -40,17 +40,18 @@ def build_session(master: str | None = None, app_name: str = "orderlens",
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``. When that is unset (a bare
-    local session) the warehouse folder is used instead, so nothing is ever
-    written to a machine-local temporary folder on a cluster.
+    It is the session's ``spark.checkpoint.dir``. A local session without one
+    uses its warehouse folder; a cluster session without one is an error, as
+    executors would write to folders that no other machine can read.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_orderlens_work")
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        context.setCheckpointDir(os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_orderlens_work"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

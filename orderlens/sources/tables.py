@@ -2,7 +2,7 @@
 
 Raw values are read as text with a declared schema, so a changed export
 never silently changes a type; every cast happens once, in the cleaning
-operators. A missing table fails the read (Spark raises on a missing path).
+operators. A missing table or column fails the read.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from orderlens.operators.checks import require_columns
+
 # Columns a platform export may carry, in table order. All are text.
 EXPORTED_TEXT_COLUMNS = (
     "platform", "order_number", "ordered_time", "delivered_time", "order_status",
@@ -51,33 +53,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
+def check_columns(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> str:
+    """The table's path; raises ``MissingColumnError`` if its files lack a declared column.
 
-    Parsing exported text is CPU-bound, and a table stored as one small file
-    would otherwise be parsed by a single task. Large inputs have many splits
-    and are returned unchanged, so this never shuffles big data.
+    Reading with a declared schema alone would fill an absent column with nulls.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    path = table_path(data_dir, name)
+    require_columns(spark.read.parquet(path), schema.fieldNames(), name)
+    return path
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spread_small_input(spark.read.schema(schema).parquet(path))
+def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(check_columns(spark, data_dir, name, schema))
 
 
 def read_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All exported order rows, one row per exported line, copies included."""
-    return _read(spark, table_path(data_dir, "order_exports"), ORDER_EXPORTS_SCHEMA)
+    return _read(spark, data_dir, "order_exports", ORDER_EXPORTS_SCHEMA)
 
 
 def read_roster_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All roster spreadsheet rows of all account holders."""
-    return _read(spark, table_path(data_dir, "roster_sheets"), ROSTER_SHEETS_SCHEMA)
+    return _read(spark, data_dir, "roster_sheets", ROSTER_SHEETS_SCHEMA)
 
 
 def read_menu_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-sampled menu items."""
-    return _read(spark, table_path(data_dir, "menu_samples"), MENU_SAMPLES_SCHEMA)
+    return _read(spark, data_dir, "menu_samples", MENU_SAMPLES_SCHEMA)

@@ -21,7 +21,7 @@ from orderlens.functions.aggregates import money_sum
 from orderlens.functions.text import canonical_platform, plain_decimal
 from orderlens.functions.timestamps import with_export_time
 from orderlens.operators import cleaning, roster
-from orderlens.sources.tables import ORDER_EXPORTS_SCHEMA, table_path
+from orderlens.sources.tables import ORDER_EXPORTS_SCHEMA, check_columns
 
 KEY = ("source_file", "export_row")
 
@@ -36,10 +36,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hp).isDirectory()
 
 
-def read_export_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def read_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order export table as a file stream with the declared raw schema."""
-    path = table_path(data_dir, "order_exports")
-    reader = spark.readStream.schema(ORDER_EXPORTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    path = check_columns(spark, data_dir, "order_exports", ORDER_EXPORTS_SCHEMA)
+    reader = spark.readStream.schema(ORDER_EXPORTS_SCHEMA)
     if _is_dir(spark, path):
         return reader.parquet(path)
     # A single-file table: stream its folder, limited to that file name.
@@ -141,28 +141,30 @@ def enrich_stream_batches(spark: SparkSession, data_dir: str, shifts: DataFrame,
 
 
 def order_versions(batch: DataFrame) -> DataFrame:
-    """Cleaned rows of a batch that carry a platform order number, keyed for the merge.
+    """Typed rows of a batch with the platform as exported.
 
-    The platform gets the cleaning's file-level fill, which sees whole export
-    files because the stream reads whole files per batch.
+    Rows without an order number stay too: whether an export file names its
+    platform is decided over all its rows, which may arrive in several batches.
     """
-    typed = type_exports(cleaning.fill_platform_from_file(batch), fill_platform_by_row=False)
-    return (typed.where(F.col("order_number").isNotNull())
-                 .select("customer_id", canonical_platform(F.col("platform")).alias("platform"),
-                         "order_number", "source_file", "export_row", "ingested_at", "order_status",
-                         "total_paid", "ordered_time"))
+    return type_exports(batch, fill_platform_by_row=False).select(
+        "customer_id", "platform", "order_number", "source_file", "export_row", "ingested_at", "order_status",
+        "total_paid", "ordered_time")
 
 
 def current_orders(versions: DataFrame) -> DataFrame:
     """One current row per platform order: the latest ingested version.
 
+    Files that never name a platform take the file's name, as in the cleaning.
+
     Ties go to the greatest ``source_file``, then ``export_row``. ``versions``
     counts the distinct exported rows seen for the order, so merging the same
     batch twice changes nothing.
     """
     key = ["customer_id", "platform", "order_number"]
     order = F.struct("ingested_at", "source_file", "export_row")
-    return (versions.groupBy(*key)
+    named = (cleaning.fill_platform_from_file(versions).where(F.col("order_number").isNotNull())
+             .withColumn("platform", canonical_platform(F.col("platform"))))
+    return (named.groupBy(*key)
                     .agg(F.max_by(F.struct("source_file", "export_row", "ingested_at", "order_status",
                                            "total_paid", "ordered_time"), order).alias("_v"),
                          F.count_distinct("source_file", "export_row").alias("versions"))
@@ -172,12 +174,14 @@ def current_orders(versions: DataFrame) -> DataFrame:
 def merge_export_batches(spark: SparkSession, data_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Merge arriving export batches into the current-orders table; return it.
 
-    Each batch's order versions are written under its batch id (a replayed
-    batch overwrites its own folder); the current table keeps, per order, the
-    latest version over all merged batches.
+    Each batch's rows are written under its batch id below ``versions`` (a
+    replayed batch overwrites its own folder). The current table is then written
+    anew from all versions, so applying a batch again changes nothing.
     """
     stream = read_export_stream(spark, data_dir)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        _batch_writer(out_dir, order_versions))
+        _batch_writer(f"{out_dir}/versions", order_versions))
     run_to_completion(writer)
-    return current_orders(spark.read.parquet(out_dir).drop("batch_id"))
+    versions = spark.read.parquet(f"{out_dir}/versions").drop("batch_id")
+    current_orders(versions).write.mode("overwrite").parquet(f"{out_dir}/current")
+    return spark.read.parquet(f"{out_dir}/current")
