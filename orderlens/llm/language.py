@@ -70,7 +70,8 @@ class Profiler:
         codes = np.concatenate([[32], np.where(letter, codes, 32), [32]])
         codes = codes[np.concatenate([[True], (codes[1:] != 32) | (codes[:-1] != 32)])]  # one gap between words
         triples, counts = np.unique((codes[:-2] << 42) | (codes[1:-1] << 21) | codes[2:], return_counts=True)
-        total = counts.astype(np.float32) @ self.vectors[self._rows(triples)]
+        rows = self._rows(triples)  # may grow the table
+        total = counts.astype(np.float32) @ self.vectors[rows]
         size = float(np.linalg.norm(total))
         return total / size if size else total
 
