@@ -177,10 +177,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     lengths = spark.read.parquet(f"{path}/code").toPandas()
     code = Code(lengths["id"].to_numpy(np.int64), lengths["length"].to_numpy(np.int64))
     blocks = spark.read.parquet(f"{path}/blocks")
-    # one row per file, so the running total over files is small
+    # one row per file, so the running total over files is small enough to send to all tasks
     files = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     documents = blocks.mapInArrow(
         _decoder(code), f"doc_id {blocks.schema['doc_id'].dataType.simpleString()}, shard int, start long, ids binary")
-    return documents.join(files.select("shard", before.alias("before")), "shard").select(
+    return documents.join(F.broadcast(files.select("shard", before.alias("before"))), "shard").select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")

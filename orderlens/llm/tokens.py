@@ -18,8 +18,9 @@ END_OF_TEXT = 2
 BYTE_BPE = "byte_bpe_50k.json"
 
 #: Pieces that a byte-level vocabulary always splits at: a piece ends after a letter or another
-#: visible character, and the next one starts with white space or, after letters, a stop.
-PIECES = re.compile(r"\s*[^\W\d_]+(?=[\s.,;:!?]|$)|\s*\S+|\s+")
+#: visible character, and the next one starts with white space or, after letters, with an ASCII sign
+#: or digit. An apostrophe may belong to the letters after it.
+PIECES = re.compile(r"\s*[^\W\d_]+(?=[\s!-&(-@\[-`{-~]|$)|\s*\S+|\s+")
 #: Characters that Python takes as white space and the vocabulary's split pattern doesn't.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 KNOWN_PIECES = 400_000
