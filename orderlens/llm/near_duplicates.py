@@ -10,6 +10,10 @@ retain them form inverted lists:
 * In each list, documents are compared with one hub first. Documents that this ties together are
   one class from then on, and only different classes of a list are compared with each other. So a
   large group of copies costs one comparison a document, and no link between texts is lost.
+* Lists in which many documents stay outside the largest class hold variants that are alike, but
+  not enough. Sketches are too coarse there. These documents meet again in lists of their rarest
+  shingles, taken from the full sets: similar sets share one of them, and its rank in both bounds
+  what the sets can have in common.
 * An estimate from the sketch of the union drops most dissimilar pairs. The others are compared
   on their full shingle sets.
 """
@@ -31,6 +35,8 @@ from orderlens.llm.staging import staged
 
 SKETCH_VALUES = 48
 MISS_CHANCE = 1e-9
+#: Documents outside a list's largest class that are compared with the whole list.
+FEW_OTHERS = 8
 
 
 @lru_cache
@@ -74,6 +80,49 @@ def _sketch(docs: DataFrame, width: int, k: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, sum_a long, sum_b long, sketch array<long>")
 
 
+def _full_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """``(doc_id, shingles)`` of the documents that ``members`` names."""
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches):
+            yield pa.record_batch(
+                [batch.column("doc_id"), pa.array(_shingle_sets(batch.column("text"), width), pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+
+    chosen = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    return staged(chosen.mapInArrow(full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+
+
+def _mixed_lists(entries: DataFrame) -> DataFrame:
+    """Entries of the lists that hold several classes, with the number of ``others`` outside the largest one."""
+    by_class = entries.groupBy("value", "class").agg(F.count("*").alias("n"))
+    mixed = by_class.groupBy("value").agg(
+        F.max_by("class", F.struct("n", "class")).alias("main"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+    return entries.join(mixed, "value").withColumn("in_main", F.col("class") == F.col("main")).drop("main")
+
+
+def _across_classes(members: DataFrame, condition: str = "true") -> DataFrame:
+    """Pairs ``a > b`` from different classes of a list; the condition compares the entries ``x`` and ``y``."""
+    pairs = members.where("not in_main").alias("x").join(
+        members.alias("y"), F.expr(f"x.value = y.value and x.class <> y.class and (y.in_main or x.doc_id > y.doc_id) and {condition}"))
+    return pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
+def _pairs_by_rare_shingles(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of ``(doc_id, class)`` rows whose full sets can be similar enough.
+
+    With shingles ranked from rare to common, two similar sets share one of their first ones. From
+    the first shared one on, both sets must have as many shingles left as they need in common.
+    """
+    sets = _full_sets(docs, members, width).withColumn("row", F.xxhash64("shingles")).dropDuplicates(["doc_id", "row"])
+    values = staged(sets.select("doc_id", "row", F.explode("shingles").alias("value")), "shingles")
+    uses = values.groupBy("value").agg(F.count("*").alias("uses"))
+    ranked = values.join(uses, "value").groupBy("doc_id", "row").agg(F.array_sort(F.collect_list(F.struct("uses", "value"))).alias("ranked"))
+    first = F.expr(f"slice(ranked, 1, int(size(ranked) - ceil(size(ranked) * {percent} / 100) + 1))")
+    entries = ranked.select("doc_id", F.size("ranked").alias("size"), F.posexplode(first).alias("rank", "entry")).where("entry.uses > 1").select(
+        "doc_id", "entry.value", "size", (F.col("size") - F.col("rank")).alias("left"))
+    return _across_classes(
+        staged(_mixed_lists(entries.join(members, "doc_id")), "rare-shingles"), f"least(x.left, y.left) * {100 + percent} >= (x.size + y.size) * {percent}")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, k: int, percent: int) -> DataFrame:
     """Those ``(a, b)`` pairs whose full shingle sets are similar enough."""
     def both(columns: str, table: DataFrame) -> DataFrame:
@@ -87,15 +136,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, k
             >= if(size(least) < {k}, size(least) * {percent} / 100, {_shared(k, percent)})""")
     pairs = staged(near.select("a", "b"), "near-pairs")
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(_shingle_sets(batch.column("text"), width), pa.list_(pa.int64()))], names=["doc_id", "shingles"])
-
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    shingles = docs.join(members, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles array<long>")
+    shingles = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return both("shingles", staged(shingles, "shingle-sets")).select(
+    return both("shingles", shingles).select(
         "a", "b", common.alias("common"), (F.size("shingles_a") + F.size("shingles_b") - common).alias("either")).where(
         f"100L * common >= {percent}L * either").select("a", "b")
 
@@ -134,13 +177,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # lists that still hold several classes: members of all but the largest class meet the others
     classed = entries.join(classes, "doc_id", "left").select("value", "doc_id", F.coalesce("class", "doc_id").alias("class"))
-    by_class = classed.groupBy("value", "class").agg(F.count("*").alias("n"))
-    mixed = by_class.groupBy("value").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    members = staged(classed.join(mixed, "value").select("value", "doc_id", "class", (F.col("class") == F.col("main")).alias("in_main")), "members")
-    others = members.where("not in_main").select("value", F.col("doc_id").alias("a"), F.col("class").alias("class_a"))
-    rest = members.select("value", F.col("doc_id").alias("b"), F.col("class").alias("class_b"), "in_main")
-    second = others.join(rest, "value").where("class_a <> class_b and (in_main or a > b)").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    members = staged(_mixed_lists(classed), "members")
+    crowded = staged(members.where(F.col("others") > FEW_OTHERS).select("doc_id", "class").distinct(), "crowded")
+    second = _across_classes(members.where(F.col("others") <= FEW_OTHERS)).union(_pairs_by_rare_shingles(crowded, docs, width, percent)).distinct()
     more = _confirmed(staged(second.join(first, ["a", "b"], "left_anti"), "pairs"), sets, docs, width, k, percent)
 
     roots = connected_components(links.union(more)).select(F.col("node").alias("set_id"), "root")
