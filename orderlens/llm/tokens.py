@@ -17,13 +17,14 @@ from orderlens.llm.hashing import small_slices
 END_OF_TEXT = 2
 BYTE_BPE = "byte_bpe_50k.json"
 
-#: Pieces that a byte-level vocabulary always splits at: a piece ends after a letter or another
-#: visible character, and the next one starts with white space or, after letters, with an ASCII sign
-#: or digit. An apostrophe may belong to the letters after it.
-PIECES = re.compile(r"\s*[^\W\d_]+(?=[\s!-&(-@\[-`{-~]|$)|\s*\S+|\s+")
+#: Pieces that a byte-level vocabulary always splits at: a piece ends after a letter, digit or other
+#: visible character, and the next one starts with white space or, after letters and digits, with an
+#: ASCII sign. An apostrophe may belong to the letters after it, and an underscore is a sign.
+PIECES = re.compile(r" ?\w++(?<!_)(?=[\s!-&(-/:-@\[-`{-~]|$)|\s*\S+|\s+")
 #: Characters that Python takes as white space and the vocabulary's split pattern doesn't.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
-KNOWN_PIECES = 400_000
+#: Pieces in each of the two generations that an encoder remembers; about 150 MB each at most.
+KNOWN_PIECES = 600_000
 
 #: Byte-level vocabularies write each byte as one visible character: printable Latin-1 characters
 #: stand for themselves, the other bytes for the characters from 256 on, in order.
@@ -32,18 +33,30 @@ _HIDDEN = [b for b in range(256) if b not in _SHOWN]
 BYTE_LEVEL = {b: 256 + n for n, b in enumerate(_HIDDEN)}
 
 
-class PieceEncoder:
+class PieceEncoder(dict):
     """Encodes texts piece by piece and remembers the ids of the pieces it has seen.
 
     Natural text repeats most of its words, so the vocabulary's merge search runs once per
-    distinct piece instead of once per word. The ids equal those of encoding the whole text.
+    distinct piece instead of once per word. The ids equal those of encoding the whole text. When
+    the memory is full, it becomes the older generation, from which pieces in use move back.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= KNOWN_PIECES:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.pop(piece, None)
+        if found is None:
+            found = np.array(self._ids(piece), "<u4").tobytes()
+        self[piece] = found
+        return found
 
     def _ids(self, piece: str) -> list[int]:
         if piece.removeprefix(" ").isalpha():  # one word, which no split pattern cuts
@@ -52,15 +65,9 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        known, ids = self.known, []
-        for piece in [text] if ODD_SPACE.search(text) else PIECES.findall(text):
-            found = known.get(piece)
-            if found is None:
-                if len(known) >= KNOWN_PIECES:
-                    known.clear()
-                found = known[piece] = np.array(self._ids(piece), "<u4").tobytes()
-            ids.append(found)
-        return b"".join(ids)
+        if ODD_SPACE.search(text):
+            return np.array(self._ids(text), "<u4").tobytes()
+        return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
 
 @lru_cache(maxsize=1)
