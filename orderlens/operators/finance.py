@@ -79,12 +79,8 @@ def spend_day_extremes(day_summary: DataFrame, by: Sequence[str] = PERSON, k: in
     days = day_summary.where((F.col("value_name") == "total_paid") & F.col("mean").isNotNull())
     low = Window.partitionBy(*by).orderBy(F.col("mean").asc(), F.col("day_of_month").asc())
     high = Window.partitionBy(*by).orderBy(F.col("mean").desc(), F.col("day_of_month").asc())
-    sides = []
-    for side, w in (("lowest", low), ("highest", high)):
-        ranked = days.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        sides.append(ranked.select(*by, F.lit(side).alias("side"), F.col("rank").cast("int"),
-                                   "day_of_month", "mean"))
-    return sides[0].unionByName(sides[1])
+    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.row_number().over(w).alias("rank")) for side, w in (("lowest", low), ("highest", high))))
+    return days.withColumn("sides", sides).select(*by, F.inline("sides"), "day_of_month", "mean").where(F.col("rank") <= k)
 
 
 # The four cycle buckets the cash-flow tables group by.

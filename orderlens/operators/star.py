@@ -93,13 +93,12 @@ def fact_orders(clean: DataFrame, platforms: DataFrame, dates: DataFrame,
     df = clean if "order_id" in clean.columns else clean.withColumn(
         "order_id", content_hash([c for c in ORDER_CONTENT_COLUMNS if c in clean.columns]))
     df = with_canonical_names(df)
-    # The date dimension is bounded by the calendar, so it is always broadcast.
-    # The platform and restaurant dimensions are joined plainly: Spark
-    # broadcasts them when their size is known to be small (for example when
-    # they were written as tables) and shuffles otherwise, with skew handling.
+    # The dimensions are joined plainly: Spark broadcasts them when their size is
+    # known to be small (for example when they were written as tables) and
+    # shuffles otherwise, with skew handling.
     df = (df.join(platforms.withColumnRenamed("platform", "platform_std"), "platform_std", "left")
             .join(restaurants.withColumnRenamed("restaurant", "restaurant_std"), "restaurant_std", "left")
-            .join(F.broadcast(dates.select(F.col("date").alias("order_date"), "date_id")), "order_date", "left"))
+            .join(dates.select(F.col("date").alias("order_date"), "date_id"), "order_date", "left"))
     df = fee_features(df).withColumn("is_weekend", weekend_flag(F.col("order_date")))
     return df.select(*FACT_COLUMNS, *[c for c in extra_columns if c not in FACT_COLUMNS])
 

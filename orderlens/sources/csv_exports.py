@@ -25,16 +25,16 @@ NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-n
 
 
 def normalize_header(names: Sequence[str], drop_unnamed: bool = False) -> list[str]:
-    """Trim, lower-case and join words with ``_``; number repeats ``x.1``, ``x.2``; blank headers become ``unnamed_N``."""
-    seen: dict[str, int] = {}
-    out = []
-    for i, raw in enumerate(names):
-        name = str(raw).strip().lower().replace(" ", "_") or f"unnamed:_{i}"
-        if name in seen:
-            seen[name] += 1
-            name = f"{name}.{seen[name]}"
-        else:
-            seen[name] = 0
+    """Trim, lower-case and join words with ``_``; blank headers become ``unnamed:_N``.
+
+    Repeats are numbered ``x.1``, ``x.2``, leaving out numbers that another header has already.
+    """
+    plain = [str(raw).strip().lower().replace(" ", "_") or f"unnamed:_{i}" for i, raw in enumerate(names)]
+    taken, out = set(plain), []
+    for i, name in enumerate(plain):
+        if name in plain[:i]:
+            name = next(n for k in range(1, len(plain) + 1) if (n := f"{name}.{k}") not in taken)
+            taken.add(name)
         out.append(name)
     return [n for n in out if not n.startswith("unnamed")] if drop_unnamed else out
 

@@ -18,6 +18,7 @@ def _write(folder: str, name: str, text: str) -> str:
 def test_header_normalisation():
     assert csv_exports.normalize_header([" Ordered Time", "Restaurant Name", "restaurant name", ""]) == [
         "ordered_time", "restaurant_name", "restaurant_name.1", "unnamed:_3"]
+    assert csv_exports.normalize_header(["x", "x.1", "x", "X"]) == ["x", "x.1", "x.2", "x.3"]
 
 
 def test_read_align_and_union(spark):

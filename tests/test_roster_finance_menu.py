@@ -158,3 +158,12 @@ def test_enrichment_options(orders, shifts):
     assert spanning[4]["shift_type"] == "night shift" and spanning[4]["is_workday"] == 1
     unknown = {r["export_row"]: r for r in roster_ops.enrich_with_roster(orders, shifts, unmatched_workday=None).collect()}
     assert unknown[2]["is_workday"] is None and unknown[4]["is_workday"] == 0 and unknown[0]["is_workday"] == 1
+
+
+def test_extreme_spending_days_are_ranked_from_both_ends(spark):
+    days = spark.createDataFrame(
+        [("a", "total_paid", 1, 5.0), ("a", "total_paid", 2, 9.0), ("a", "total_paid", 3, 5.0), ("a", "total_paid", 4, None), ("a", "tip", 5, 1.0),
+         ("b", "total_paid", 9, 2.0)], "customer_id string, value_name string, day_of_month int, mean double")
+    rows = finance.spend_day_extremes(days, k=2).collect()
+    assert sorted((r.customer_id, r.side, r["rank"], r.day_of_month) for r in rows) == [
+        ("a", "highest", 1, 2), ("a", "highest", 2, 1), ("a", "lowest", 1, 1), ("a", "lowest", 2, 3), ("b", "highest", 1, 9), ("b", "lowest", 1, 9)]
