@@ -20,7 +20,8 @@ MIN_WORDS = 50
 def _lines(docs: DataFrame) -> DataFrame:
     """Hash, words and word position of every line that has words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.size(F.filter(F.split("content", r"[ \t\r\x0B\f]+"), lambda w: w != ""))
+    inner = F.btrim("content", F.lit(" \t\r\x0B\f"))
+    words = F.when(inner == "", 0).otherwise(F.size(F.split(inner, r"[ \t\r\x0B\f]+")))
     lines = lines.select("doc_id", "line", F.xxhash64(F.trim("content")).alias("hash"), words.cast("long").alias("words")).where("words > 0")
     so_far = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     return lines.withColumn("end", F.sum("words").over(so_far)).withColumn("start", F.col("end") - F.col("words"))
