@@ -107,7 +107,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the runs of 50 words or more, in whole lines, that stood earlier."""
+    """All documents without the passages of 50 words or more that stood earlier."""
     return repeated_lines.remove_repeated_lines(_table(spark, data_dir, "documents"))
 
 

@@ -1,75 +1,118 @@
-"""Removal of runs of lines that already stood earlier, found by winnowing.
+"""Removal of passages that already stood earlier, found by winnowing.
 
-Every line is hashed. A window is the shortest run of lines from a line on that has ``min_words``
-words, and the line with the least hash in each window is its fingerprint. A repeated run of
-``min_words`` words holds a whole window, so its copies share a fingerprint. Fingerprints that
-occur once therefore rule out most windows. Around the others, runs are extended both ways to
-``min_words`` words, and a run goes if the same lines stood earlier.
+All runs of a few words (grams) are hashed. The gram with the least hash in each passage of
+``min_words`` words is its fingerprint, so copies of a passage share one, wherever lines break and
+whatever surrounds them. Neighbouring passages with one fingerprint form a stretch:
+
+* Fingerprints that occur once rule out most of the text.
+* A stretch that stood earlier as a whole goes. This settles everything but the edges of copies.
+* Stretches that share a fingerprint and differ are compared passage by passage, so that copies
+  are found to the word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.staging import staged
 
 MIN_WORDS = 50
+_SPACE = " \t\n\r\x0B\f"
+#: Low bits of a gram's hash that give way to its position, so that each place has its own value.
+_PLACE = (1 << 24) - 1
+
+
+def _gram_words(min_words: int) -> int:
+    return max(1, min_words // 3)
+
+
+def _over_runs(table: DataFrame, column: str, length: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Combine each value of an array with the ``length - 1`` after it, in steps that double the reach.
+
+    The last ``length - 1`` values of the result cover what is left.
+    """
+    reach = 1
+    while reach < length:
+        step = min(reach, length - reach)
+        table = table.withColumn(column, F.zip_with(column, F.slice(column, step + 1, F.size(column)), lambda a, b: combine(a, b)))
+        reach += step
+    return table
+
+
+def _with_grams(docs: DataFrame, min_words: int) -> DataFrame:
+    """Replace the text by ``grams``, the hash of the gram at each word."""
+    words = F.split(F.btrim("text", F.lit(_SPACE)), f"[{_SPACE}]+")
+    hashed = docs.withColumn("grams", F.transform(words, lambda word: F.xxhash64(word))).drop("text")
+    return _over_runs(hashed, "grams", _gram_words(min_words), F.xxhash64)
+
+
+def _passage(at: str, min_words: int) -> str:
+    """SQL for the hash of the passage that starts at a word."""
+    gram = _gram_words(min_words)
+    return f"xxhash64({', '.join(f'get(grams, {at} + {i})' for i in [*range(0, min_words - gram, gram), min_words - gram])})"
+
+
+def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """First passage, number of passages, fingerprint and content hash of each stretch."""
+    least = _with_grams(docs, min_words).withColumn("least", F.expr(f"transform(grams, (gram, i) -> (gram & {~_PLACE}L) | (i & {_PLACE}))"))
+    least = _over_runs(least, "least", min_words - _gram_words(min_words) + 1, F.least)
+    firsts = least.withColumn("firsts", F.expr(f"""
+        filter(if(size(grams) < {min_words}, array(), sequence(0, size(grams) - {min_words})), i -> i = 0 or get(least, i) <> get(least, i - 1))"""))
+    return firsts.select("doc_id", F.expr(f"""
+        inline(transform(
+            transform(firsts, (first, i) -> named_struct(
+                'first', first, 'n', coalesce(get(firsts, i + 1), size(grams) - {min_words - 1}) - first, 'print', get(least, first) & {~_PLACE}L)),
+            s -> named_struct(
+                'first', s.first, 'n', s.n, 'print', s.print,
+                'content', xxhash64(s.n, {_passage('s.first', min_words)}, {_passage('s.first + s.n - 1', min_words)}))))"""))
+
+
+def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(doc_id, start, end)`` word spans that cover all passages of ``min_words`` words that stood earlier."""
+    stretches = staged(_stretches(docs, min_words), "stretches")
+    twice = stretches.groupBy("print").agg(F.count("*").alias("uses")).where("uses > 1").select("print")
+    shared = staged(stretches.join(twice, "print"), "shared-stretches")
 
+    contents = shared.groupBy("print", "content").agg(F.min(F.struct("doc_id", "first")).alias("earliest"))
+    placed = staged(shared.join(contents, ["print", "content"]).withColumn(
+        "copy", F.expr(f"doc_id <> earliest.doc_id or first >= earliest.first + {min_words}")), "placed-stretches")
+    whole = placed.where("copy").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("n") + (min_words - 1)).alias("end"))
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Hash, words and word position of every line that has words."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    inner = F.btrim("content", F.lit(" \t\r\x0B\f"))
-    words = F.when(inner == "", 0).otherwise(F.size(F.split(inner, r"[ \t\r\x0B\f]+")))
-    lines = lines.select("doc_id", "line", F.xxhash64(F.trim("content")).alias("hash"), words.cast("long").alias("words")).where("words > 0")
-    so_far = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    return lines.withColumn("end", F.sum("words").over(so_far)).withColumn("start", F.col("end") - F.col("words"))
-
-
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc_id, line)`` of all lines within runs of ``min_words`` words that stood earlier."""
-    doc = Window.partitionBy("doc_id")
-    ahead, back = doc.orderBy("start").rangeBetween(0, min_words - 1), doc.orderBy("end").rangeBetween(1 - min_words, 0)
-    lines = staged(
-        _lines(docs).withColumn("least", F.min(F.struct("hash", "line")).over(ahead)).withColumn("ahead_words", F.sum("words").over(ahead)), "lines")
-
-    # fingerprints of whole windows; those that occur at two places are worth a look
-    prints = lines.where(F.col("ahead_words") >= min_words).select("doc_id", F.col("least.hash").alias("hash"), F.col("least.line").alias("line")).distinct()
-    twice = prints.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1").select("hash")
-    near = prints.join(twice, "hash").select("doc_id", "line", F.lit(True).alias("anchor"))
-
-    # runs that hold such a line, from each line on and up to each line
-    marked = lines.join(near.select("doc_id").distinct(), "doc_id", "left_semi").join(near, ["doc_id", "line"], "left")
-    runs = [
-        marked.select(
-            "doc_id", F.collect_list("hash").over(side).alias("hashes"), F.min("line").over(side).alias("first"),
-            F.max("line").over(side).alias("last"), F.sum("words").over(side).alias("run_words"), F.max("anchor").over(side).alias("anchor"))
-        for side in (ahead, back)]
-    whole = runs[0].union(runs[1]).where((F.col("run_words") >= min_words) & F.col("anchor"))
-    places = staged(whole.select(F.xxhash64("hashes").alias("run"), "doc_id", "first", "last").distinct(), "line-runs")
-    earliest = places.groupBy("run").agg(F.min(F.struct("doc_id", "first", "last")).alias("earliest"), F.count("*").alias("uses")).where("uses > 1")
-    later = places.join(earliest, "run").where("doc_id <> earliest.doc_id or first > earliest.last")
-    return later.select("doc_id", F.explode(F.sequence("first", "last")).alias("line")).distinct()
+    # the earliest stretches of each content, and those that overlap them, may hold passages of other contents
+    differing = contents.groupBy("print").agg(F.count("*").alias("contents")).where("contents > 1").select("print")
+    by_doc = placed.where("not copy").join(differing, "print", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("open"))
+    passages = staged(_with_grams(docs.join(by_doc, "doc_id"), min_words).select("doc_id", F.expr(f"""
+        inline(flatten(transform(open, s -> transform(
+            sequence(s.first, s.first + s.n - 1), i -> named_struct('start', i, 'passage', {_passage('i', min_words)})))))""")), "passages")
+    earliest = passages.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("uses")).where("uses > 1")
+    single = passages.join(earliest, "passage").where(f"doc_id <> earliest.doc_id or start >= earliest.start + {min_words}")
+    return whole.union(single.select("doc_id", "start", (F.col("start") + min_words).alias("end")))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Drop lines within a run of at least ``min_words`` words that stood before, in any document.
+    """Cut out all passages of at least ``min_words`` words that stood before, in any document.
 
-    "Before" goes by document id, then by line. Lines match if they are equal but for spaces at
-    their ends. Copies that overlap the first one stay. Lines without words don't interrupt a run
-    and go with it. All columns are kept, and ``text`` alone changes. Null and empty texts stay as
-    they are, and so do rows with a null id. Document ids must be unique.
+    "Before" goes by document id, then by place. Words are runs without white space; passages match
+    if their words are equal, so they may start, end and break anywhere in lines. Copies that overlap
+    the first one stay. The white space before a passage goes with it, at the start of a text that
+    after it. All columns are kept, and ``text`` alone changes. Null and empty texts stay as they are,
+    and so do rows with a null id. Document ids must be unique.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    gone = repeated_lines(texts, min_words).groupBy(F.col("doc_id").alias("_of_doc")).agg(F.collect_list("line").alias("_gone"))
-    # a flag for each line up to the last removed one, so that long documents take linear time
-    left = F.expr(f"""
-        array_join(transform(filter(
-            zip_with(split(`{text_col}`, '\\n'), _flags, (line, gone) -> named_struct('line', line, 'gone', gone)), l -> l.gone is null), l -> l.line), '\\n')""")
-    flags = F.expr("""
-        flatten(transform(_spans, s -> concat(array_repeat(cast(null as boolean), s.kept), array(true))))""")
-    spans = F.expr("transform(_gone, (line, i) -> named_struct('kept', line - if(i = 0, -1, _gone[i - 1]) - 1))")
-    gone = gone.withColumn("_gone", F.array_sort("_gone")).withColumn("_spans", spans).withColumn("_flags", flags)
+    before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    spans = repeated_spans(texts, min_words).withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
+    spans = spans.select("doc_id", F.greatest("start", "covered").alias("start"), "end").where("start < end")
+    gone = spans.groupBy(F.col("doc_id").alias("_of_doc")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_gone"))
+    # a flag for each word up to the last removed one, so that long documents take linear time
+    gone = gone.withColumn("_flags", F.expr("""
+        flatten(transform(_gone, (s, i) -> concat(
+            array_repeat(cast(null as boolean), s.start - if(i = 0, 0, _gone[i - 1].end)), array_repeat(true, s.end - s.start))))"""))
+    words = F.regexp_extract_all(text_col, F.lit(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"), F.lit(0))
+    pairs = F.zip_with(words, "_flags", lambda word, flag: F.struct(word.alias("word"), flag.alias("gone")))
+    left = F.array_join(F.transform(F.filter(pairs, lambda p: p.gone.isNull()), lambda p: p.word), "")
+    left = F.when(F.col("_gone")[0].start == 0, F.ltrim(left, F.lit(_SPACE))).otherwise(left)
     changed = docs.join(gone, docs[id_col] == F.col("_of_doc"), "left")
     return changed.withColumn(text_col, F.when(F.col("_flags").isNull(), F.col(text_col)).otherwise(left)).select(*docs.columns)
