@@ -21,7 +21,7 @@ SEQUENCE_TOKENS = 1024
 #: Pieces are packed in groups of about this many. A group leaves at most one poorly filled
 #: sequence, so the loss against packing all pieces together is about one in 2,000 sequences.
 GROUP_PIECES = 4_000
-#: How many fuller sequences a poorly filled one exchanges pieces with.
+#: How many fuller sequences a poorly filled one exchanges pieces with before it tries the others.
 SEARCH_BINS = 64
 
 
@@ -112,7 +112,9 @@ def _search(bins: list[list[int]], lengths: list[int], size: int) -> None:
         moved = True
         while moved and bins[a]:
             moved = False
-            for b in under[n + 1 : n + 1 + SEARCH_BINS]:
+            for tried, b in enumerate(under[n + 1 :]):
+                if moved and tried >= SEARCH_BINS:
+                    break
                 while bins[a] and fill[a] <= fill[b] < size and _step(bins[a], bins[b], size - fill[b], lengths):
                     fill[a], fill[b] = (sum(lengths[i] for i in bins[x]) for x in (a, b))
                     moved = True
