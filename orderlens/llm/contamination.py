@@ -79,6 +79,7 @@ def _finder(windows: DataFrame) -> Callable[[Words], Hits]:
 def _joined_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """The documents with a column ``hits``, by a join of all windows; for very large benchmarks."""
     lengths = [int(r[0]) for r in windows.select("length").distinct().collect()]
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))  # rows that repeat an id may differ in their texts
 
     def own_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
@@ -87,13 +88,12 @@ def _joined_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
                 starts, hashes = _windows(words, length)
                 doc = np.searchsorted(words.first, starts, "right") - 1
                 yield pa.record_batch(
-                    [batch.column("doc_id").take(pa.array(doc)), pa.array(starts - words.first[doc]), pa.array(np.full(len(doc), length, np.int32)),
-                     pa.array(hashes)], names=["doc_id", "start", "length", "hash"])
+                    [batch.column("row").take(pa.array(doc)), pa.array(starts - words.first[doc]), pa.array(np.full(len(doc), length, np.int32)),
+                     pa.array(hashes)], names=["row", "start", "length", "hash"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    hits = docs.mapInArrow(own_windows, f"doc_id {id_type}, start long, length int, hash long").join(windows, ["length", "hash"])
-    by_doc = hits.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "item_id")).alias("hits"))
-    return docs.join(by_doc, "doc_id", "left")
+    hits = docs.mapInArrow(own_windows, "row long, start long, length int, hash long").join(windows, ["length", "hash"])
+    by_row = hits.groupBy("row").agg(F.collect_set(F.struct("start", "length", "item_id")).alias("hits"))
+    return docs.join(by_row, "row", "left").drop("row")
 
 
 def _given_hits(batch: pa.RecordBatch, words: Words) -> Hits:
