@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (
-    contamination, language, near_duplicates, neighbours, packing, quality, repeated_lines, repeated_passages, token_files, tokens, url_rules)
+    contamination, language, near_duplicates, neighbours, packing, page_text, quality, repeated_lines, repeated_passages, token_files, tokens, url_rules)
 from orderlens.llm.staging import staged
 from orderlens.session import new_run_dir
 
@@ -115,3 +115,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of every twentieth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every crawled page and its number of characters."""
+    return page_text.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
