@@ -86,10 +86,10 @@ def train_prototypes(labelled: DataFrame, id_col: str = "doc_id", text_col: str
     """A unit vector for each language from about ``per_language`` of its texts.
 
     Texts without letters and rows without a language teach nothing. The prototypes are one short
-    vector a language, so they are gathered on the driver.
+    vector a language, so they are gathered on the driver. The ids of the sample are sent to all tasks.
     """
     ids = sample_per_class(labelled.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang")), "lang", "doc_id", per_language)
-    texts = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null").join(ids, "doc_id")
+    texts = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(ids), "doc_id")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
