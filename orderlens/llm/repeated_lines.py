@@ -1,7 +1,7 @@
 """Removal of passages that already stood earlier, found by winnowing.
 
-All runs of a few words (grams) are hashed. The gram with the least hash in each passage of
-``min_words`` words is its fingerprint, so copies of a passage share one, wherever lines break and
+All runs of a few words (grams) are hashed. The gram with the least hash among the first ones of each
+passage of ``min_words`` words is its fingerprint, so copies of a passage share one, wherever lines break and
 whatever surrounds them. Neighbouring passages with one fingerprint form a stretch:
 
 * Fingerprints that occur once rule out most of the text.
@@ -21,8 +21,8 @@ from orderlens.llm.staging import staged
 
 MIN_WORDS = 50
 _SPACE = " \t\n\r\x0B\f"
-#: Low bits of a gram's hash that give way to its position, so that each place has its own value.
-_PLACE = (1 << 24) - 1
+#: Low bits of a gram's hash that give way to its position, so that each place has its own value. No text has more words.
+_PLACE = (1 << 30) - 1
 
 
 def _gram_words(min_words: int) -> int:
@@ -57,14 +57,21 @@ def _passage(at: str, min_words: int) -> str:
 
 def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
     """First passage, number of passages, fingerprint and content hash of each stretch."""
-    least = _with_grams(docs, min_words).withColumn("least", F.expr(f"transform(grams, (gram, i) -> (gram & {~_PLACE}L) | (i & {_PLACE}))"))
-    least = _over_runs(least, "least", min_words - _gram_words(min_words) + 1, F.least)
+    window = 1 << (min_words - _gram_words(min_words) + 1).bit_length() - 1  # a power of two takes the fewest steps
+    least = _with_grams(docs, min_words).withColumn("least", F.expr(f"transform(grams, (gram, i) -> (gram & {~_PLACE}L) | i)"))
+    least = _over_runs(least, "least", window, F.least)
+    # neighbouring passages share their least gram until a lesser one comes in or it drops out
+    least = least.withColumn("least", F.expr(f"array_distinct(slice(least, 1, greatest(size(grams) - {min_words - 1}, 0)))"))
     firsts = least.withColumn("firsts", F.expr(f"""
-        filter(if(size(grams) < {min_words}, array(), sequence(0, size(grams) - {min_words})), i -> i = 0 or get(least, i) <> get(least, i - 1))"""))
+        transform(least, (gram, k) -> cast(case
+            when k = 0 then 0
+            when gram < get(least, k - 1) then (gram & {_PLACE}) - {window - 1}
+            else (get(least, k - 1) & {_PLACE}) + 1 end as int))"""))
     return firsts.select("doc_id", F.expr(f"""
         inline(transform(
-            transform(firsts, (first, i) -> named_struct(
-                'first', first, 'n', coalesce(get(firsts, i + 1), size(grams) - {min_words - 1}) - first, 'print', get(least, first) & {~_PLACE}L)),
+            transform(firsts, (first, k) -> named_struct(
+                'first', first, 'n', coalesce(get(firsts, k + 1), size(grams) - {min_words - 1}) - first,
+                'print', get(grams, cast(get(least, k) & {_PLACE} as int)))),
             s -> named_struct(
                 'first', s.first, 'n', s.n, 'print', s.print,
                 'content', xxhash64(s.n, {_passage('s.first', min_words)}, {_passage('s.first + s.n - 1', min_words)}))))"""))
