@@ -26,7 +26,7 @@ _PLACE = (1 << 30) - 1
 
 
 def _gram_words(min_words: int) -> int:
-    return max(1, min_words // 3)
+    return max(1, min_words // 6)
 
 
 def _over_runs(table: DataFrame, column: str, length: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
