@@ -111,16 +111,6 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
 
-def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the file and count the tokens before each document in it."""
-    before, shard = 0, TaskContext.get().partitionId()
-    for batch in batches:
-        ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
-        starts = ends - batch.column("n_tokens").to_numpy()
-        before = int(ends[-1]) if len(ends) else before
-        yield batch.append_column("shard", pa.array(np.full(len(ends), shard, np.int32))).append_column("start", pa.array(starts))
-
-
 def write_token_files(tokens: DataFrame, path: str) -> None:
     """Write ``(doc_id, ids)`` rows as a token file; ``ids`` are little-endian 32-bit integers.
 
@@ -136,17 +126,22 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     spark.createDataFrame(rows, "id long, length int").coalesce(1).write.parquet(f"{path}/code")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Encode documents, number the file and count the tokens before each document in it."""
+        before, shard = 0, TaskContext.get().partitionId()
         for batch in batches:
             arrays = [np.frombuffer(ids.as_buffer(), "<u4") for ids in batch.column("ids")]
             packed = [code.encode(ids) for ids in arrays]
+            n_tokens = np.array([len(ids) for ids in arrays], np.int64)
+            starts = before + np.cumsum(n_tokens) - n_tokens
+            before += int(n_tokens.sum())
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array([len(ids) for ids in arrays], pa.int64()),
-                 pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary())],
-                names=["doc_id", "n_tokens", "bits", "checkpoints"])
+                [batch.column("doc_id"), pa.array(n_tokens), pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary()),
+                 pa.array(np.full(len(arrays), shard, np.int32)), pa.array(starts)],
+                names=["doc_id", "n_tokens", "bits", "checkpoints", "shard", "start"])
 
-    schema = f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, n_tokens long, bits binary, checkpoints binary"
-    blocks = tokens.mapInArrow(encode, schema).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blocks.mapInArrow(_place, f"{schema}, shard int, start long").write.parquet(f"{path}/blocks")
+    # dealt out before encoding, as finding the ranges reads the input once more
+    schema = f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, n_tokens long, bits binary, checkpoints binary, shard int, start long"
+    tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, schema).write.parquet(f"{path}/blocks")
 
 
 def _decoder(code: Code) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
