@@ -1,123 +1,119 @@
-"""Headed CSV exports: reading, header normalisation, alignment and writing.
+"""Raw CSV files, each with its own header, as one table.
 
-Platform exports arrive as headed CSV files whose columns differ by
-platform. They are read as text, their headers are normalised (trimmed,
-lower-cased, spaces as ``_``, repeated names numbered ``.1``, ``.2``),
-columns empty in a whole file are dropped, a missing platform column is
-filled from the file name, and the files are unioned by column name.
+Platforms and spreadsheets save CSV files whose columns differ in number, order and spelling. The
+whole text of a file is one value, with the file's particulars beside it. So every file is split,
+its columns are found by name and its rows are lined up within one row of the table: any number of
+files takes one pass without a shuffle, and Spark spreads the files over its tasks.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orderlens.operators.checks import MissingColumnError
+from orderlens.functions.text import strip_ws
+from orderlens.operators.cleaning import file_label
+from orderlens.sources.tables import EXPORTED_TEXT_COLUMNS
 
-# Cell texts read as missing values (the usual spreadsheet and pandas markers).
-NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-               "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+# Cell texts that stand for a missing value, besides empty cells.
+NULL_TOKENS = ("#N/A", "N/A", "n/a", "NA", "NaN", "nan", "NULL", "null")
 
+# Headers that may hold the restaurant name, best first.
+RESTAURANT_HEADERS = ("restaurant_name_std", "restaurant_name", "restaurant")
 
-def normalize_header(names: Sequence[str], drop_unnamed: bool = False) -> list[str]:
-    """Trim, lower-case and join words with ``_``; blank headers become ``unnamed:_N``.
+# The data columns of a roster. A spreadsheet program that saves a sheet again numbers repeated headers.
+ROSTER_HEADERS = {"date": ("date",), "shift_start": ("shift_start", "shift_start.1"), "shift_end": ("shift_end", "shift_end.1"),
+                  "shift_type": ("shift_type", "shift_type.1"), "hours": ("hours",)}
 
-    Repeats are numbered ``x.1``, ``x.2``, leaving out numbers that another header has already.
-    """
-    plain = [str(raw).strip().lower().replace(" ", "_") or f"unnamed:_{i}" for i, raw in enumerate(names)]
-    taken, out = set(plain), []
-    for i, name in enumerate(plain):
-        if name in plain[:i]:
-            name = next(n for k in range(1, len(plain) + 1) if (n := f"{name}.{k}") not in taken)
-            taken.add(name)
-        out.append(name)
-    return [n for n in out if not n.startswith("unnamed")] if drop_unnamed else out
+# A cell that begins with a quote ends at the next single one; other quotes are plain signs. All
+# repetitions are possessive, so that no text makes the matching slow or deep.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
+_RECORD = rf"(?:(?:{_QUOTED})?+[^,\r\n]*+(?:,|(?=[\r\n]|\z)))++"
+_CELL = rf"((?:{_QUOTED})?+[^,]*+)(?:,|\z)"
 
 
-def _header_line(spark: SparkSession, path: str, encoding: str) -> list[str]:
-    first = spark.read.option("encoding", encoding).text(path).limit(1).collect()
-    return next(csv.reader(io.StringIO(first[0][0]))) if first else []
+def csv_records(text: Column) -> Column:
+    """The lines of a CSV text that are not blank; line breaks in quoted cells don't end a line."""
+    return F.filter(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0)), lambda record: record.rlike(r"\S"))
 
 
-def csv_scan(spark: SparkSession, path: str, encoding: str = "utf-8", drop_unnamed: bool = False,
-             null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Read one headed CSV as text columns with normalised names; null tokens become null.
+def csv_cells(record: Column) -> Column:
+    """The unquoted cells of a CSV line; the text of each stays as it is."""
+    def unquoted(cell: Column) -> Column:
+        inner = F.regexp_replace(cell, r'(?s)\A"((?:[^"]|"")*+)(?:"|\z)', "$1")
+        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+    return F.transform(F.regexp_extract_all(record, F.lit(_CELL), F.lit(1)), unquoted)
 
-    Spark would rename repeated headers itself, so names are rebuilt from the
-    header line and applied by position.
-    """
-    header = _header_line(spark, path, encoding)
-    names = normalize_header(header)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-    df = (spark.read.option("header", True).option("encoding", encoding).option("multiLine", True)
-          .option("escape", '"').schema(schema).csv(path))
-    tokens = list(null_tokens)
-    cols = [F.when(~F.col(f"_c{i}").isin(*tokens) & F.col(f"_c{i}").isNotNull(), F.col(f"_c{i}")).alias(n)
-            for i, n in enumerate(names)]
-    out = df.select(*cols)
-    if drop_unnamed:
-        out = out.select(*[f"`{n}`" for n in names if not n.startswith("unnamed")])
-    return out
 
+def header_name(cell: Column) -> Column:
+    """A header in lower case, without outer white space and with ``_`` for each inner space."""
+    return F.replace(F.lower(strip_ws(cell)), F.lit(" "), F.lit("_"))
 
-def drop_empty_columns(df: DataFrame) -> DataFrame:
-    """Drop the columns that are null on every row (one aggregation pass)."""
-    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"_{i}") for i, c in enumerate(df.columns)]).first()
-    return df.select(*[f"`{c}`" for i, c in enumerate(df.columns) if counts[f"_{i}"] > 0])
 
+def lined_up(files: DataFrame, headers: Mapping[str, Sequence[str]], keep: Sequence[str], row_col: str, drop_empty: bool = False,
+             required: Sequence[str] = (), defaults: Mapping[str, Column] | None = None, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """One row per line below the header of each file in ``content``, with the columns in ``headers``.
 
-def tag_source(df: DataFrame, label: str, column: str = "platform") -> DataFrame:
-    """Fill ``column`` with ``label`` (the file name without ``.csv``) when the file has no such column."""
-    return df if column in df.columns else df.withColumn(column, F.lit(label))
+    Each column takes, file by file, the first of its headers that the file has, and of equal headers
+    the leftmost; without one it is null or has its value in ``defaults``. With ``drop_empty``, columns
+    without any value count as absent. ``row_col`` counts the lines of a file from 0, and the columns in ``keep`` stay. A file
+    that lacks a column in ``required`` fails the job with an error that names both.
+    """
+    def cells(record: Column) -> Column:
+        return F.transform(csv_cells(record), lambda cell: F.when((cell != "") & ~cell.isin(*null_tokens), cell))
+
+    records = files.select(*keep, csv_records(F.col("content")).alias("records"))
+    sheets = records.select(
+        *keep, F.transform(csv_cells(F.coalesce(F.get("records", F.lit(0)), F.lit(""))), header_name).alias("header"),
+        F.transform(F.slice("records", F.lit(2), F.size("records")), cells).alias("lines"))
+
+    def place(names: Sequence[str]) -> Column:
+        options = []
+        for name in names:
+            at = F.array_position("header", F.lit(name)).cast("int") - 1
+            has_values = F.exists("lines", lambda line: F.get(line, at).isNotNull()) if drop_empty else F.lit(True)
+            options.append(F.when((at >= 0) & has_values, at))
+        return F.coalesce(*options)
+
+    placed = sheets.select(*keep, "header", "lines", *(place(names).alias(f"{column}_at") for column, names in headers.items()))
+    lines = F.col("lines")
+    for column in required:
+        what = F.concat(F.lit(f"no column {column} in the file with {keep[0]} "), F.col(keep[0]).cast("string"), F.lit("; it has "), F.array_join("header", ", "))
+        lines = F.when(F.col(f"{column}_at").isNotNull(), lines).otherwise(F.raise_error(what))
+    # the outer form, because for the plain one Spark would first parse all files to leave out those without lines
+    rows = placed.select(*keep, *(f"{column}_at" for column in headers), F.posexplode_outer(lines).alias(row_col, "cells")).where(F.col(row_col).isNotNull())
+    values = {column: F.get("cells", F.col(f"{column}_at")) for column in headers}
+    for column, value in (defaults or {}).items():
+        values[column] = F.when(F.col(f"{column}_at").isNull(), value).otherwise(values[column])
+    return rows.select(*keep, F.col(row_col).cast("long").alias(row_col), *(value.alias(column) for column, value in values.items()))
+
+
+def read_csv_files(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
+    """Every file below ``path`` as one row: ``source_file, ingested_at, content``."""
+    files = spark.read.option("encoding", encoding).text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("source_file"),
+                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ingested_at"), F.col("value").alias("content"))
+
+
+def order_exports(files: DataFrame) -> DataFrame:
+    """All orders in platform exports, with the columns of the table ``order_exports``.
+
+    ``files`` has one row per file: ``file_id, source_file, ingested_at, customer_id, content``. All
+    cells stay text. A file without a platform takes its name from ``source_file``.
+    """
+    headers = {column: (column,) for column in EXPORTED_TEXT_COLUMNS} | {"restaurant_name": RESTAURANT_HEADERS}
+    keep = ["file_id", "source_file", "ingested_at", "customer_id"]
+    rows = lined_up(files, headers, keep, "export_row", drop_empty=True, defaults={"platform": file_label(F.col("source_file"))})
+    return rows.select("file_id", "source_file", "export_row", "ingested_at", "customer_id", *EXPORTED_TEXT_COLUMNS)
 
 
-def resolve_columns(df: DataFrame, candidates: Mapping[str, Sequence[str]],
-                    required: Sequence[str] = (), types: Mapping[str, str] | None = None) -> DataFrame:
-    """One column per output name, taken from the first candidate that exists.
+def roster_sheets(files: DataFrame) -> DataFrame:
+    """All lines of work rosters saved as CSV; ``files`` has ``customer_id`` and ``content``.
 
-    A missing optional column becomes a typed null; a missing required one raises.
+    A side legend, which repeats the headers, is left out. Files that lack a date, start, end or type
+    fail the job.
     """
-    cols = []
-    for out, names in candidates.items():
-        found = next((n for n in names if n in df.columns), None)
-        if found is None:
-            if out in required:
-                raise MissingColumnError(f"none of {list(names)} found for required column {out!r}; "
-                                         f"found {df.columns}")
-            cols.append(F.lit(None).cast((types or {}).get(out, "string")).alias(out))
-        else:
-            cols.append(F.col(f"`{found}`").alias(out))
-    return df.select(*cols)
-
-
-def union_exports(frames: Sequence[DataFrame]) -> DataFrame:
-    """Bag union by column name; columns missing from a frame become null."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
-def read_platform_exports(spark: SparkSession, paths: Sequence[str], encoding: str = "utf-8") -> DataFrame:
-    """Read, align and union platform CSV exports, as the cleaning expects them."""
-    frames = []
-    for path in paths:
-        label = path.rsplit("/", 1)[-1]
-        label = label[:-4] if label.endswith(".csv") else label
-        frames.append(tag_source(drop_empty_columns(csv_scan(spark, path, encoding)), label))
-    return union_exports(frames)
-
-
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", timestamp_format: str | None = None) -> None:
-    """Overwrite a table; CSV output gets a header and the given timestamp format."""
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer = writer.option("header", True)
-        if timestamp_format:
-            writer = writer.option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format)
-    writer.format(fmt).save(path)
+    return lined_up(files, ROSTER_HEADERS, ["customer_id"], "sheet_row", required=("date", "shift_start", "shift_end", "shift_type"))

@@ -39,9 +39,7 @@ ROSTER_SHEETS_SCHEMA = T.StructType(
         T.StructField("customer_id", T.LongType()),
         T.StructField("sheet_row", T.LongType()),
     ]
-    + [T.StructField(c, T.StringType()) for c in (
-        "date", "shift_start", "shift_end", "shift_type", "hours",
-        "legend_shift_start", "legend_shift_end", "legend_shift_type")]
+    + [T.StructField(c, T.StringType()) for c in ("date", "shift_start", "shift_end", "shift_type", "hours")]
 )
 
 MENU_SAMPLES_SCHEMA = T.StructType(
