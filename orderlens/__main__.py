@@ -35,13 +35,15 @@ def main() -> None:
     show.add_argument("job")
     show.add_argument("data_dir")
     show.add_argument("--rows", type=int, default=20)
+    show.add_argument("--out", default=None, help="a folder for the tables that the job writes")
     args = parser.parse_args()
     spark = build_session(args.master)
     if args.command == "refresh":
         from orderlens.plans.refresh import full_refresh
         full_refresh(spark, args.data_dir, args.out_dir).show(100, truncate=False)
     else:
-        _job(args.job)(spark, args.data_dir).show(args.rows, truncate=False)
+        options = {"out_dir": args.out} if args.out else {}
+        _job(args.job)(spark, args.data_dir, **options).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -108,3 +108,22 @@ def spend_by_cycles(df: DataFrame, buckets: Sequence[str] = CYCLE_BUCKETS, by: S
     return (agg.select(*by, "value_name", which.alias("bucket"), value.alias("bucket_value"),
                        "orders", "mean", "median", "sum")
                .where(F.col("bucket_value").isNotNull()))
+
+
+# The eight cash-flow tables: name, cycle bucket and value column.
+CASH_FLOW_TABLES = (
+    ("kpi_payday_total_paid", "is_payday", "total_paid"),
+    ("kpi_payday_food_cost", "is_payday", "food_cost"),
+    ("kpi_paycycle_total_paid", "days_since_payday", "total_paid"),
+    ("kpi_paycycle_food_cost", "days_since_payday", "food_cost"),
+    ("kpi_near_rent_total_paid", "is_near_rent_due", "total_paid"),
+    ("kpi_near_rent_food_cost", "is_near_rent_due", "food_cost"),
+    ("kpi_day_of_month_total_paid", "day_of_month", "total_paid"),
+    ("kpi_day_of_month_food_cost", "day_of_month", "food_cost"),
+)
+
+
+def cash_flow_tables(cycles: DataFrame, by: Sequence[str] = PERSON) -> dict[str, DataFrame]:
+    """The result of ``spend_by_cycles`` as one table per cycle bucket and value."""
+    return {name: cycles.where((F.col("bucket") == bucket) & (F.col("value_name") == value)).select(
+        *by, F.col("bucket_value").alias(bucket), "orders", "mean", "median", "sum") for name, bucket, value in CASH_FLOW_TABLES}

@@ -57,5 +57,21 @@ def materialize(spark: SparkSession, name: str, inputs: list[str], build) -> Dat
     return table
 
 
+class TableFolder:
+    """A folder for the tables that a job writes; without one, a fresh folder in the shared work folder.
+
+    Existing tables are left alone: writing one again is an error unless ``mode`` says otherwise.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str | None, job: str, mode: str = "errorifexists"):
+        self.spark, self.path, self.mode = spark, (out_dir or new_run_dir(spark, job)).rstrip("/"), mode
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Write a table whole and return it as written."""
+        path = f"{self.path}/{name}"
+        table.write.mode(self.mode).parquet(path)
+        return self.spark.read.parquet(path)
+
+
 def raw_inputs(data_dir: str, *names: str) -> list[str]:
     return [table_path(data_dir, n) for n in names]

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import approx, behavior, cleaning, kpi
+from orderlens.plans.base import TableFolder
 from orderlens.plans.orders import cleaned_orders, fact_table
 from orderlens.sources.tables import read_order_exports
 
 
-def kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account holder's daily order KPIs."""
-    return kpi.kpi_orders_daily(fact_table(spark, data_dir))
+def kpi_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each account holder's daily order KPIs.
+
+    Writes them as ``kpi_orders_daily``, beside ``kpi_orders_monthly``, ``kpi_overall``,
+    ``platform_split`` and ``top_restaurants``, into ``out_dir`` or a fresh folder.
+    """
+    fact, folder = fact_table(spark, data_dir), TableFolder(spark, out_dir, "kpis")
+    for table in (kpi.kpi_orders_monthly, kpi.kpi_overall, kpi.platform_split, kpi.top_restaurants):
+        folder.write(table.__name__, table(fact))
+    return folder.write("kpi_orders_daily", kpi.kpi_orders_daily(fact))
 
 
 def kpi_orders_daily_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +113,9 @@ def order_value_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
                                                "mins_per_currency")
 
 
-def behavior_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven behaviour metrics per account holder."""
-    return behavior.behavior_metrics(fact_table(spark, data_dir))
+def behavior_metrics_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Seven behaviour metrics per account holder, written as ``behavior_metrics`` into ``out_dir`` or a fresh folder."""
+    return TableFolder(spark, out_dir, "behavior-metrics").write("behavior_metrics", behavior.behavior_metrics(fact_table(spark, data_dir)))
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import menu, roster, shift_timing
-from orderlens.plans.base import materialize, raw_inputs
+from orderlens.plans.base import TableFolder, materialize, raw_inputs
 from orderlens.plans.orders import fact_table, star_tables
 from orderlens.plans.roster_jobs import enriched_orders, shifts_table
 from orderlens.sources.tables import read_menu_samples
@@ -48,9 +48,13 @@ def menu_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_table(spark, data_dir)
 
 
-def roster_menu_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean food-label ratios of orders on workdays and days off."""
-    return menu.food_preferences(orders_roster_nlp(spark, data_dir))
+def roster_menu_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean food-label ratios of orders on workdays and days off.
+
+    Written as ``kpi_workday_foodprefs`` into ``out_dir`` or a fresh folder. The orders with their
+    menu profiles are a written base table.
+    """
+    return TableFolder(spark, out_dir, "food-preferences").write("kpi_workday_foodprefs", menu.food_preferences(orders_roster_nlp(spark, data_dir)))
 
 
 def workday_food_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +89,16 @@ def unprofiled_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
                                              F.count_distinct("customer_id").alias("customers"))
 
 
-def shift_timing_fix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Template shift windows by type and signed offsets from their start and end."""
-    return fixed_timing_orders(spark, data_dir).select(
+def shift_timing_fix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Template shift windows by type and signed offsets from their start and end.
+
+    Writes all columns as ``orders_roster_nlp_fixed``, beside the counts in ``shift_timing_audit``,
+    into ``out_dir`` or a fresh folder.
+    """
+    folder = TableFolder(spark, out_dir, "shift-timing")
+    fixed = folder.write("orders_roster_nlp_fixed", fixed_timing_orders(spark, data_dir))
+    folder.write("shift_timing_audit", shift_timing.shift_timing_audit(fixed))
+    return fixed.select(
         "source_file", "export_row", "customer_id", "ordered_time", "shift_type", "shift_type_norm",
         "shift_start_dt", "shift_end_dt", "mins_after_shift_end_fixed", "is_after_shift_fixed",
         "mins_from_shift_start_fixed")

@@ -10,7 +10,7 @@ from orderlens.functions.calendar import (
 from orderlens.functions.text import canonical_platform, canonical_restaurant, content_hash
 from orderlens.functions.timestamps import with_export_time
 from orderlens.operators import cleaning, quality, star
-from orderlens.plans.base import materialize, raw_inputs
+from orderlens.plans.base import TableFolder, materialize, raw_inputs
 from orderlens.sources.tables import read_order_exports
 
 CONTENT_ID_COLUMNS = cleaning.ORDER_CONTENT_COLUMNS
@@ -40,9 +40,17 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_tables(spark, data_dir)["fact_orders"]
 
 
-def clean_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, checked orders: one row per exported row with delivery flags and calendar fields."""
-    return cleaned_orders(spark, data_dir).select(*cleaning.CLEAN_COLUMNS)
+def clean_order_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, checked orders: one row per exported row with delivery flags and calendar fields.
+
+    The orders are a written base table; with ``out_dir`` they are also written there, as
+    ``orders_clean``. The null share of each column is written as ``orders_missing_rates``.
+    """
+    clean, folder = cleaned_orders(spark, data_dir).select(*cleaning.CLEAN_COLUMNS), TableFolder(spark, out_dir, "clean-orders")
+    if out_dir:
+        clean = folder.write("orders_clean", clean)
+    folder.write("orders_missing_rates", quality.missing_rates(clean))
+    return clean
 
 
 def repair_order_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +93,10 @@ def empty_columns_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.empty_columns_by_file(read_order_exports(spark, data_dir))
 
 
-def export_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null share of every cleaned order column, highest first."""
-    return quality.missing_rates(clean_order_exports(spark, data_dir))
+def export_missing_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Null share of every cleaned order column, highest first, written as ``orders_missing_rates``."""
+    clean = cleaned_orders(spark, data_dir).select(*cleaning.CLEAN_COLUMNS)
+    return TableFolder(spark, out_dir, "missing-rates").write("orders_missing_rates", quality.missing_rates(clean))
 
 
 def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,4 +165,4 @@ def fact_orders_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export month, the rows that belong to an earlier order month and how late they came."""
-    return quality.late_arrivals(clean_order_exports(spark, data_dir))
+    return quality.late_arrivals(cleaned_orders(spark, data_dir))

@@ -9,36 +9,22 @@ function of the raw input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.session import new_run_dir
 from orderlens.operators import behavior, cleaning, finance, kpi, menu, roster, shift_timing, star
+from orderlens.plans.base import TableFolder
 from orderlens.sources.tables import read_menu_samples, read_order_exports, read_roster_sheets
 
-# The eight cash-flow tables: name, cycle bucket and value column.
-CASH_FLOW_TABLES = (
-    ("kpi_payday_total_paid", "is_payday", "total_paid"),
-    ("kpi_payday_food_cost", "is_payday", "food_cost"),
-    ("kpi_paycycle_total_paid", "days_since_payday", "total_paid"),
-    ("kpi_paycycle_food_cost", "days_since_payday", "food_cost"),
-    ("kpi_near_rent_total_paid", "is_near_rent_due", "total_paid"),
-    ("kpi_near_rent_food_cost", "is_near_rent_due", "food_cost"),
-    ("kpi_day_of_month_total_paid", "day_of_month", "total_paid"),
-    ("kpi_day_of_month_food_cost", "day_of_month", "food_cost"),
-)
-
 
 class _Writer:
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark, self.out_dir, self.written = spark, out_dir.rstrip("/"), []
+        self.folder, self.written = TableFolder(spark, out_dir, "full_refresh", mode="overwrite"), []
 
     def __call__(self, name: str, df: DataFrame, staging: bool = False) -> DataFrame:
         """Overwrite ``name`` with ``df`` and read it back; staging tables are not reported."""
-        path = f"{self.out_dir}/_staging/{name}" if staging else f"{self.out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
         if not staging:
             self.written.append(name)
-        return self.spark.read.parquet(path)
+        return self.folder.write(f"_staging/{name}" if staging else name, df)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -63,10 +49,8 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     money = write("orders_finance_context", finance.finance_context(enriched))
     # All eight cash-flow tables come from one grouping-sets aggregation.
     cycles = write("cash_flow_cycles", finance.spend_by_cycles(money), staging=True)
-    for name, bucket, value in CASH_FLOW_TABLES:
-        table = cycles.where((F.col("bucket") == bucket) & (F.col("value_name") == value))
-        write(name, table.select("customer_id", F.col("bucket_value").alias(bucket), "orders", "mean", "median",
-                                 "sum"))
+    for name, table in finance.cash_flow_tables(cycles).items():
+        write(name, table)
 
     features = write("menu_features", menu.menu_features(menus))
     profile = write("restaurant_profile", menu.restaurant_profile(features))
@@ -74,7 +58,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     write("kpi_workday_foodprefs", menu.food_preferences(nlp))
     write("orders_roster_nlp_fixed", shift_timing.fix_shift_timing(nlp))
 
-    counts = [(name, spark.read.parquet(f"{write.out_dir}/{name}").count()) for name in write.written]
+    counts = [(name, spark.read.parquet(f"{write.folder.path}/{name}").count()) for name in write.written]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

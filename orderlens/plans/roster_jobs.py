@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.aggregates import exact_median, exact_quantile, money_mean
 from orderlens.functions.timestamps import minutes_between
 from orderlens.operators import finance, roster
-from orderlens.plans.base import materialize, raw_inputs
+from orderlens.plans.base import TableFolder, materialize, raw_inputs
 from orderlens.plans.orders import fact_table
 from orderlens.sources.tables import read_roster_sheets
 
@@ -147,9 +147,19 @@ def post_shift_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         minutes_between(F.col("shift_end_dt"), F.col("ordered_time")).alias("mins_since_shift_end"))
 
 
-def finance_context_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched orders with weekly-payday and monthly-rent cycle fields."""
-    return finance_orders(spark, data_dir).select(
+def finance_context_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Enriched orders with weekly-payday and monthly-rent cycle fields.
+
+    Writes them with all columns as ``orders_finance_context``, beside the eight cash-flow tables and
+    ``spend_day_extremes``, into ``out_dir`` or a fresh folder.
+    """
+    folder = TableFolder(spark, out_dir, "finance-context")
+    orders = folder.write("orders_finance_context", finance_orders(spark, data_dir))
+    cycles = folder.write("cash_flow_cycles", finance.spend_by_cycles(orders))
+    tables = {name: folder.write(name, table) for name, table in finance.cash_flow_tables(cycles).items()}
+    days = tables["kpi_day_of_month_total_paid"].withColumn("value_name", F.lit("total_paid"))
+    folder.write("spend_day_extremes", finance.spend_day_extremes(days))
+    return orders.select(
         "source_file", "export_row", "customer_id", *finance.FINANCE_COLUMNS, "total_paid", "food_cost")
 
 
