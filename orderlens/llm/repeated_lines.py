@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.columns import free_names
 from orderlens.llm.staging import staged
 
 MIN_WORDS = 50
@@ -112,14 +113,16 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = repeated_spans(texts, min_words).withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
     spans = spans.select("doc_id", F.greatest("start", "covered").alias("start"), "end").where("start < end")
-    gone = spans.groupBy(F.col("doc_id").alias("_of_doc")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_gone"))
+    gone = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("gone"))
     # a flag for each word up to the last removed one, so that long documents take linear time
-    gone = gone.withColumn("_flags", F.expr("""
-        flatten(transform(_gone, (s, i) -> concat(
-            array_repeat(cast(null as boolean), s.start - if(i = 0, 0, _gone[i - 1].end)), array_repeat(true, s.end - s.start))))"""))
+    flagged = F.expr("""
+        flatten(transform(gone, (s, i) -> concat(
+            array_repeat(cast(null as boolean), s.start - if(i = 0, 0, gone[i - 1].end)), array_repeat(true, s.end - s.start))))""")
+    of_doc, flags = free_names(docs, "of_doc", "flags")
+    gone = gone.select(F.col("doc_id").alias(of_doc), flagged.alias(flags))
     words = F.regexp_extract_all(text_col, F.lit(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"), F.lit(0))
-    pairs = F.zip_with(words, "_flags", lambda word, flag: F.struct(word.alias("word"), flag.alias("gone")))
+    pairs = F.zip_with(words, flags, lambda word, flag: F.struct(word.alias("word"), flag.alias("gone")))
     left = F.array_join(F.transform(F.filter(pairs, lambda p: p.gone.isNull()), lambda p: p.word), "")
-    left = F.when(F.col("_gone")[0].start == 0, F.ltrim(left, F.lit(_SPACE))).otherwise(left)
-    changed = docs.join(gone, docs[id_col] == F.col("_of_doc"), "left")
-    return changed.withColumn(text_col, F.when(F.col("_flags").isNull(), F.col(text_col)).otherwise(left)).select(*docs.columns)
+    left = F.when(F.col(flags)[0], F.ltrim(left, F.lit(_SPACE))).otherwise(left)
+    changed = docs.join(gone, docs[id_col] == F.col(of_doc), "left")
+    return changed.withColumn(text_col, F.when(F.col(flags).isNull(), F.col(text_col)).otherwise(left)).select(*docs.columns)
