@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.calendar import weekday_name
 from orderlens.functions.text import content_hash, plain_decimal
 from orderlens.functions.timestamps import minutes_between, with_export_time
+from orderlens.operators.quantiles import quantile_by_ranges
 from orderlens.sources.tables import EXPORTED_TEXT_COLUMNS
 
 # Amount columns parsed as plain decimal text.
@@ -93,13 +94,8 @@ def delivery_time_checks(df: DataFrame, max_year_gap: int = MAX_YEAR_GAP) -> Dat
 
 
 def delivery_cap(df: DataFrame, quantile: float = OUTLIER_QUANTILE) -> DataFrame:
-    """One row: the exact, linearly interpolated quantile of delivery minutes.
-
-    The percentile buffer holds one entry per distinct minute value, which is
-    bounded by the time resolution of the exports rather than by row count,
-    and it is merged map-side before the single final reduce.
-    """
-    return df.agg(F.percentile(F.col("delivery_minutes"), F.lit(quantile)).alias("_cap"))
+    """One row: the exact, linearly interpolated quantile of delivery minutes."""
+    return quantile_by_ranges(df, "delivery_minutes", quantile, width=60).withColumnRenamed("quantile", "_cap")
 
 
 def flag_outliers(df: DataFrame, cap: DataFrame, null_minutes: bool = False) -> DataFrame:

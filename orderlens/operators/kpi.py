@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.aggregates import exact_median, exact_quantile, money_mean, money_sum, share
 from orderlens.functions.calendar import late_night_flag, month_key, week_start
+from orderlens.operators.quantiles import with_quantiles
 
 PERSON = ("customer_id",)
 
@@ -24,49 +25,43 @@ def _spend_measures():
         F.count_distinct("order_id").alias("orders_cnt"),
         money_sum(F.col("total_paid")).alias("total_spend"),
         money_mean(F.col("total_paid")).alias("aov"),
-        exact_median(F.col("delivery_minutes")).alias("median_delivery"),
     ]
 
 
 def kpi_orders_daily(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
     """Per person and order date: orders, spend, AOV, delivery percentiles, shares."""
     dated = fact.where(F.col("order_date").isNotNull())
-    return (dated.groupBy(*by, F.col("order_date").alias("date"))
-            .agg(*_spend_measures(),
-                 exact_quantile(F.col("delivery_minutes"), 0.9).alias("p90_delivery"),
-                 F.avg("fees_ratio").alias("avg_fees_ratio"),
-                 share(late_night_flag(F.col("order_hour"))).alias("late_night_share"),
-                 share(F.col("is_weekend")).alias("weekend_share")))
+    group = [*by, F.col("order_date").alias("date")]
+    measures = dated.groupBy(*group).agg(
+        *_spend_measures(), F.avg("fees_ratio").alias("avg_fees_ratio"),
+        share(late_night_flag(F.col("order_hour"))).alias("late_night_share"), share(F.col("is_weekend")).alias("weekend_share"))
+    return with_quantiles(measures, dated, group, F.col("delivery_minutes"), {"median_delivery": 0.5, "p90_delivery": 0.9}).select(
+        *by, "date", "orders_cnt", "total_spend", "aov", "median_delivery", "p90_delivery", "avg_fees_ratio", "late_night_share", "weekend_share")
 
 
 def kpi_orders_monthly(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
     """Per person and ``yyyy-MM`` month; orders without a time form month ``NaT``."""
-    month = F.coalesce(month_key(F.col("ordered_time")), F.lit("NaT")).alias("month")
-    return (fact.groupBy(*by, month)
-            .agg(*_spend_measures(), F.avg("fees_ratio").alias("avg_fees_ratio")))
+    group = [*by, F.coalesce(month_key(F.col("ordered_time")), F.lit("NaT")).alias("month")]
+    measures = fact.groupBy(*group).agg(*_spend_measures(), F.avg("fees_ratio").alias("avg_fees_ratio"))
+    return with_quantiles(measures, fact, group, F.col("delivery_minutes"), {"median_delivery": 0.5}).select(
+        *by, "month", "orders_cnt", "total_spend", "aov", "median_delivery", "avg_fees_ratio")
 
 
 def kpi_overall(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
     """One headline row per person over all orders, timed or not."""
-    return (fact.groupBy(*by)
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 money_sum(F.col("total_paid")).alias("total_spend"),
-                 money_mean(F.col("total_paid")).alias("aov"),
-                 exact_median(F.col("delivery_minutes")).alias("median_delivery"),
-                 F.avg("fees_ratio").alias("avg_fees_ratio"),
-                 share(late_night_flag(F.col("order_hour"))).alias("late_night_share"),
-                 share(F.col("is_weekend")).alias("weekend_share")))
+    measures = fact.groupBy(*by).agg(
+        *_spend_measures(), F.avg("fees_ratio").alias("avg_fees_ratio"),
+        share(late_night_flag(F.col("order_hour"))).alias("late_night_share"), share(F.col("is_weekend")).alias("weekend_share"))
+    return with_quantiles(measures, fact, by, F.col("delivery_minutes"), {"median_delivery": 0.5}).select(
+        *by, F.col("orders_cnt").alias("orders"), "total_spend", "aov", "median_delivery", "avg_fees_ratio", "late_night_share", "weekend_share")
 
 
 def kpi_overall_outliers_removed(fact: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
     """Headline KPIs with outlier delivery minutes treated as missing."""
     minutes = F.when(~F.col("delivery_minutes_outlier"), F.col("delivery_minutes"))
-    return (fact.groupBy(*by)
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 money_sum(F.col("total_paid")).alias("total_spend"),
-                 money_mean(F.col("total_paid")).alias("aov"),
-                 exact_median(minutes).alias("median_delivery"),
-                 F.count_if(F.col("delivery_minutes_outlier")).alias("outliers")))
+    measures = fact.groupBy(*by).agg(*_spend_measures(), F.count_if(F.col("delivery_minutes_outlier")).alias("outliers"))
+    return with_quantiles(measures, fact, by, minutes, {"median_delivery": 0.5}).select(
+        *by, F.col("orders_cnt").alias("orders"), "total_spend", "aov", "median_delivery", "outliers")
 
 
 def platform_split(fact: DataFrame, by: Sequence[str] = PERSON,

@@ -93,3 +93,20 @@ def comfort_score(weights: Mapping[str, float] = COMFORT_WEIGHTS):
         term = F.col(f"{label}_ratio") * F.lit(w) if w != 1.0 else F.col(f"{label}_ratio")
         total = term if total is None else total + term
     return total / F.lit(float(sum(weights.values())))
+
+
+def vocabulary_gaps(features: DataFrame, orders_by_restaurant: DataFrame, rules: Mapping[str, Sequence[str]] = DEFAULT_RULES) -> DataFrame:
+    """Words and word pairs of dishes without any food label, with the dishes, restaurants and orders they touch.
+
+    ``orders_by_restaurant`` has the number of orders (``orders``) of each ``restaurant``.
+    """
+    plain = features.where(" and ".join(f"{label} = 0" for label in rules)).select("restaurant", F.lower("item_name").alias("dish")).distinct()
+    words = F.regexp_extract_all("dish", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    pairs = F.expr("transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))")
+    terms = plain.withColumn("words", words).select("restaurant", "dish", F.explode(F.array_distinct(F.concat("words", pairs))).alias("term"))
+    # an order belongs to one restaurant, so its orders add up
+    places = terms.where(F.col("restaurant").isNotNull()).select("term", "restaurant").distinct().join(orders_by_restaurant, "restaurant", "left")
+    touched = places.groupBy("term").agg(F.count("*").alias("restaurants"), F.sum("orders").alias("orders"))
+    none = F.lit(0).cast("long")
+    return terms.select("term", "dish").distinct().groupBy("term").agg(F.count("*").alias("dishes")).join(touched, "term", "left").select(
+        "term", "dishes", F.coalesce("restaurants", none).alias("restaurants"), F.coalesce("orders", none).alias("orders"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import menu, roster, shift_timing
+from orderlens.operators import menu, names, roster, shift_timing
 from orderlens.plans.base import TableFolder, materialize, raw_inputs
 from orderlens.plans.orders import fact_table, star_tables
 from orderlens.plans.roster_jobs import enriched_orders, shifts_table
@@ -107,3 +107,16 @@ def shift_timing_fix(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def shift_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of template-timed rows with a shift end and flagged after the shift."""
     return shift_timing.shift_timing_audit(fixed_timing_orders(spark, data_dir))
+
+
+def menu_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The menu restaurant meant by each ordered one that has no profile because of case, spacing or a typo."""
+    missing = unprofiled_restaurants(spark, data_dir).where("restaurant <> 'Unknown'")
+    return names.closest_names(missing, profile_table(spark, data_dir)).select("restaurant", F.col("match").alias("menu_restaurant"), "distance", "orders")
+
+
+def food_vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pairs of dishes that no food keyword catches, with the orders they touch."""
+    counts = fact_table(spark, data_dir).groupBy("restaurant_id").agg(F.count_distinct("order_id").alias("orders"))
+    orders = counts.join(star_tables(spark, data_dir)["dim_restaurant"], "restaurant_id").select("restaurant", "orders")
+    return menu.vocabulary_gaps(menu_features_table(spark, data_dir), orders)

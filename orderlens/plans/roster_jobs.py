@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.aggregates import exact_median, exact_quantile, money_mean
 from orderlens.functions.timestamps import minutes_between
 from orderlens.operators import finance, roster
+from orderlens.operators.quantiles import with_quantiles
 from orderlens.plans.base import TableFolder, materialize, raw_inputs
 from orderlens.plans.orders import fact_table
 from orderlens.sources.tables import read_roster_sheets
@@ -132,9 +133,9 @@ def after_shift_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, average spend and median delivery per matched shift type."""
     e = enriched_orders(spark, data_dir).where(F.col("shift_type").isNotNull())
-    return (e.groupBy("customer_id", "shift_type")
-             .agg(F.count_distinct("order_id").alias("orders"), money_mean(F.col("total_paid")).alias("avg_spend"),
-                  exact_median(F.col("delivery_minutes")).alias("median_delivery")))
+    group = ["customer_id", "shift_type"]
+    measures = e.groupBy(*group).agg(F.count_distinct("order_id").alias("orders"), money_mean(F.col("total_paid")).alias("avg_spend"))
+    return with_quantiles(measures, e, group, F.col("delivery_minutes"), {"median_delivery": 0.5})
 
 
 def post_shift_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from oracle import compare, duck_connection
 from orderlens.plans import (
-    kpis, kpis_sql, menu_jobs, menu_sql, orders, orders_sql, refresh, refresh_sql, roster_jobs, roster_sql)
+    context_jobs, context_sql, kpis, kpis_sql, menu_jobs, menu_sql, orders, orders_sql, refresh, refresh_sql, roster_jobs, roster_sql)
 from orderlens.streaming import jobs as streaming_jobs
 from orderlens.streaming import streaming_sql
 
@@ -80,6 +80,12 @@ PAIRS = [
     (kpis.delivery_time_by_restaurant, kpis_sql.DELIVERY_TIME_BY_RESTAURANT_SQL),
     (orders.late_arrival_report, orders_sql.LATE_ARRIVAL_REPORT_SQL),
     (refresh.full_refresh_job, refresh_sql.FULL_REFRESH_SQL),
+    (context_jobs.spending_context_effects, context_sql.SPENDING_CONTEXT_EFFECTS_SQL),
+    (context_jobs.cash_flow_tests, context_sql.CASH_FLOW_TESTS_SQL),
+    (context_jobs.shift_order_rates, context_sql.SHIFT_ORDER_RATES_SQL),
+    (context_jobs.spend_reconciliation, context_sql.SPEND_RECONCILIATION_SQL),
+    (context_jobs.monthly_spend_revisions, context_sql.MONTHLY_SPEND_REVISIONS_SQL),
+    (menu_jobs.food_vocabulary_gaps, context_sql.FOOD_VOCABULARY_GAPS_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in PAIRS]
