@@ -1,35 +1,13 @@
-"""Exact, linearly interpolated quantiles that no single task has to hold all values for."""
+"""Exact, linearly interpolated quantiles beside other measures of a group."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def quantile_by_ranges(df: DataFrame, column: str, quantile: float, width: float) -> DataFrame:
-    """One row with the ``quantile`` of all non-null values; null without any.
-
-    Equal values are counted, and ranges of ``width`` get running totals. Then each value is ranked
-    within its own range, so the largest task holds the distinct values of one range.
-    """
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).agg(F.count("*").alias("_n"))
-    counts = counts.withColumn("_range", F.floor(F.col("_value") / width))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = counts.groupBy("_range").agg(F.sum("_n").alias("_size")).select(
-        "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"), F.sum("_size").over(Window.partitionBy()).alias("_all"))
-    smaller = Window.partitionBy("_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
-    placed = counts.join(ranges, "_range").withColumn("_first", F.col("_before") + F.coalesce(F.sum("_n").over(smaller), F.lit(0)))
-    place = (F.col("_all") - 1) * F.lit(quantile)
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_first") <= rank) & (rank < F.col("_first") + F.col("_n")), F.col("_value")))
-
-    ends = placed.agg(value_at(F.floor(place)).alias("low"), value_at(F.ceil(place)).alias("high"), F.max(place - F.floor(place)).alias("share"))
-    return ends.select((F.col("low") * (1 - F.col("share")) + F.col("high") * F.col("share")).alias("quantile"))
-
-
 def with_quantiles(measures: DataFrame, rows: DataFrame, by: Sequence[Column | str], value: Column, quantiles: Mapping[str, float]) -> DataFrame:
     """Add exact quantiles of ``value`` to ``measures``, which has one row per group of ``rows``.
 

@@ -1,27 +1,14 @@
-"""Exact quantiles against NumPy, and plans that keep no values per order."""
+"""Exact quantiles of groups, and plans that keep no values per order."""
 
 from __future__ import annotations
 
-import random
-
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.quantiles import quantile_by_ranges, with_quantiles
+from orderlens.operators.quantiles import with_quantiles
 from orderlens.plans import kpis
 
 
-@pytest.mark.parametrize("quantile", [0.0, 0.37, 0.995, 1.0])
-def test_quantile_by_ranges_is_exact(spark, quantile):
-    draw = random.Random(6)
-    values = [draw.choice([draw.uniform(-90, 900), float(draw.randint(0, 9)), 1e6]) for _ in range(801)]
-    for part in (values, values[:1], values[:2]):
-        found = quantile_by_ranges(spark.createDataFrame([(v,) for v in [*part, None]], "v double"), "v", quantile, 60).first()[0]
-        assert found == pytest.approx(np.quantile(part, quantile), rel=1e-12)
-    assert quantile_by_ranges(spark.createDataFrame([(None,)], "v double"), "v", quantile, 60).first()[0] is None
-
-
 def test_quantiles_are_added_to_each_group(spark):
     rows = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", None), ("b", None)], "g string, v double")
     groups = rows.groupBy("g").agg(F.count("*").alias("n"))
