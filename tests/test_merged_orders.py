@@ -3,33 +3,92 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from builders import exports
 from orderlens.functions.aggregates import money_mean, money_sum
 from orderlens.operators import approx, kpi
 from orderlens.operators.checks import MissingColumnError
 from orderlens.sources.tables import read_menu_samples, read_order_exports, read_roster_sheets
-from orderlens.streaming.exports import merge_export_batches
+from orderlens.streaming.exports import OrderMerge, maintain_daily_spend, merge_export_batches
 
 
 def _new_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def _merged(spark, raw, deal) -> list:
+def _merged(spark, raw, deal, files_per_batch=None) -> list:
     src, out = _new_dir(), _new_dir()
     deal(raw).write.parquet(f"{src}/order_exports.parquet")
-    return sorted(merge_export_batches(spark, src, f"{out}/table", f"{out}/checkpoint").collect())
+    return sorted(merge_export_batches(spark, src, f"{out}/table", f"{out}/checkpoint", files_per_batch).collect())
 
 
 def test_merge_gives_the_same_orders_for_any_file_layout(spark, odd_dir):
     raw = read_order_exports(spark, odd_dir)
     whole = _merged(spark, raw, lambda df: df.coalesce(1))
     # single export files are spread over several part files
-    assert _merged(spark, raw, lambda df: df.repartition(5, "export_row")) == whole
+    assert _merged(spark, raw, lambda df: df.repartition(5, "export_row"), files_per_batch=2) == whole
+
+
+UNNAMED = "exports/u1/a0/2024-03/hungry panda.csv"
+
+
+def _current(merge) -> dict:
+    return {(r.platform, r.order_number): (r.total_paid, r.versions) for r in merge.current.read().collect()}
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
+    merge = OrderMerge(spark, _new_dir())
+    order = lambda n, paid, **more: {"platform": "deliveroo", "order_number": f"n{n}", "total_paid": paid, **more}
+    merge.apply(exports(spark, [order(n, "10") for n in range(60)]), 0)
+    revised = exports(spark, [order(7, "8", export_row=99, ingested_at=dt.datetime(2024, 5, 1))])
+    merge.apply(revised, 1)
+    assert len([f for f in os.listdir(f"{merge.current.path}/batch_id=1") if f.startswith("bucket=")]) == 1
+    expected = {("Deliveroo", f"n{n}"): (10.0, 1) for n in range(60)} | {("Deliveroo", "n7"): (8.0, 2)}
+    assert _current(merge) == expected
+    merge.apply(revised, 1)  # replayed after a restart
+    merge.apply(revised, 2)  # the same file arrives again
+    assert _current(merge) == expected
+
+
+def test_a_stop_within_a_batch_leaves_the_whole_table(spark):
+    out = _new_dir()
+    first = exports(spark, [{"platform": "deliveroo", "order_number": f"n{n}", "total_paid": "10"} for n in range(9)])
+    second = exports(spark, [{"platform": "deliveroo", "order_number": "n1", "total_paid": "5", "export_row": 50,
+                              "ingested_at": dt.datetime(2024, 5, 1)}])
+    merge = OrderMerge(spark, out)
+    merge.apply(first, 0)
+    before = _current(merge)
+    merge.apply(second, 1)
+    after = _current(merge)
+    os.rename(f"{out}/current/batch_id=1/_SUCCESS", f"{out}/current/batch_id=1/_unfinished")
+    restarted = OrderMerge(spark, out)
+    assert _current(restarted) == before != after
+    restarted.apply(second, 1)
+    assert _current(restarted) == after
+
+
+def test_a_platform_named_late_in_a_file_counts_for_its_earlier_rows(spark):
+    merge = OrderMerge(spark, _new_dir())
+    merge.apply(exports(spark, [{"source_file": UNNAMED, "order_number": "a", "total_paid": "1"}]), 0)
+    assert _current(merge) == {("HungryPanda", "a"): (1.0, 1)}
+    merge.apply(exports(spark, [{"source_file": UNNAMED, "export_row": 5, "platform": "Deliveroo"}]), 1)
+    assert _current(merge) == {("Unknown", "a"): (1.0, 1)}
+    merge.apply(exports(spark, [{"source_file": UNNAMED, "export_row": 6, "order_number": "b", "total_paid": "2"}]), 2)
+    assert _current(merge) == {("Unknown", "a"): (1.0, 1), ("Unknown", "b"): (2.0, 1)}
+
+
+def test_daily_spend_is_the_same_in_one_batch_and_in_many(spark, odd_dir):
+    raw, found = read_order_exports(spark, odd_dir), []
+    for files, per_batch in ((1, None), (4, 1)):
+        src, out = _new_dir(), _new_dir()
+        raw.repartition(files, "export_row").write.parquet(f"{src}/order_exports.parquet")
+        found.append(sorted(maintain_daily_spend(spark, src, f"{out}/table", f"{out}/checkpoint", per_batch).collect()))
+    assert found[0] == found[1] != []
 
 
 @pytest.mark.parametrize("name, column, read", [
