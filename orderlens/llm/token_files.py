@@ -14,6 +14,7 @@ checkpoints of a batch side by side, one table look-up per token.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -111,6 +112,17 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
 
+def _file_bounds(tokens: DataFrame, files: int) -> list:
+    """The greatest document id of each file but the last, when ids are dealt over files by ranges.
+
+    Spark samples only the ids for this. Dealing the encoded documents by ranges would encode them twice,
+    once for the sample.
+    """
+    dealt = tokens.select("doc_id").where("doc_id is not null").repartitionByRange(files, "doc_id")
+    last = dealt.groupBy(F.spark_partition_id()).agg(F.max("doc_id").alias("last")).toPandas()["last"]
+    return sorted(last)[:-1]
+
+
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the file and count the tokens before each document in it."""
     before, shard = 0, TaskContext.get().partitionId()
@@ -135,18 +147,23 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     rows = [(int(i), int(n)) for i, n in zip(counts["id"], lengths)]
     spark.createDataFrame(rows, "id long, length int").coalesce(1).write.parquet(f"{path}/code")
 
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = _file_bounds(tokens, files)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # documents without an id come first
+            file = [0 if doc_id is None else bisect_left(bounds, doc_id) for doc_id in batch.column("doc_id").to_pylist()]
             arrays = [np.frombuffer(ids.as_buffer(), "<u4") for ids in batch.column("ids")]
             packed = [code.encode(ids) for ids in arrays]
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array([len(ids) for ids in arrays], pa.int64()),
-                 pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary())],
-                names=["doc_id", "n_tokens", "bits", "checkpoints"])
+                 pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary()), pa.array(file, pa.int32())],
+                names=["doc_id", "n_tokens", "bits", "checkpoints", "file"])
 
     schema = f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, n_tokens long, bits binary, checkpoints binary"
-    blocks = tokens.mapInArrow(encode, schema).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blocks.mapInArrow(_place, f"{schema}, shard int, start long").write.parquet(f"{path}/blocks")
+    blocks = tokens.mapInArrow(encode, f"{schema}, file int").repartitionById(files, F.col("file")).sortWithinPartitions("doc_id")
+    blocks.drop("file").mapInArrow(_place, f"{schema}, shard int, start long").write.parquet(f"{path}/blocks")
 
 
 def _decoder(code: Code) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
