@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import strip_ws
 
-# Day-first timestamp after repair: d/M/yyyy H:m with optional :s.
-_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
-
-# The same shape read straight from trimmed, unrepaired text. A separator run
-# ([^0-9/\-\s]+) is what the repair turns into one ':'; between date and time
-# there is white space, or nothing when the date is a full dd/MM/yyyy (the
-# glued case the repair splits). Groups: day, month, year, hour, minute, second.
+# Day-first time, d/M/yyyy H:m with optional :s, in trimmed text. Any run of other
+# characters ([^0-9/\-\s]+) stands for a ':'; between date and time there is white
+# space, or nothing when the date is a full dd/MM/yyyy. Groups: day, month, year, hour, minute, second.
 _SEP = r"[^0-9/\-\s]+"
 _DAMAGED_DAY_FIRST = (
     r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?:\s+|(?<=^[0-9]{2}/[0-9]{2}/[0-9]{4}))"
@@ -36,21 +32,6 @@ _DASH_DATE = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
 _CLOCK = r"^(?:([0-9]{1,2})(?::([0-9]{2}))?(?::([0-9]{2}))?|([0-9]{1,2})([0-9]{2})) *(am|pm)?$"
 
 
-def repair_timestamp_text(c: Column) -> Column:
-    """Apply the repair steps to damaged day-first timestamp text.
-
-    Trim; every character other than a digit, ``:``, ``/``, ``-`` or white
-    space (so also ``;``, ``.``, ``h`` and the full-width colon) becomes ``:``;
-    runs of ``:`` collapse to one; a ``dd/MM/yyyy`` glued to ``H:m`` gets a
-    space; runs of white space become one space.
-    """
-    s = strip_ws(c)
-    s = F.regexp_replace(s, r"[^0-9:/\-\s]", ":")
-    s = F.regexp_replace(s, r":+", ":")
-    s = F.regexp_replace(s, r"([0-9]{2}/[0-9]{2}/[0-9]{4})([0-9]{1,2}:[0-9]{1,2})", "$1 $2")
-    return F.regexp_replace(s, r"\s+", " ")
-
-
 def _timestamp_from_parts(parts: Column) -> Column:
     """``timestamp_ntz`` from an array of day, month, year, hour, minute, second text."""
     def part(i: int) -> Column:
@@ -63,17 +44,10 @@ def _timestamp_from_parts(parts: Column) -> Column:
                                                      sec.cast("decimal(16,6)")))
 
 
-def parse_day_first(c: Column) -> Column:
-    """Read already repaired ``d/M/yyyy H:m[:s]`` text as a ``timestamp_ntz``."""
-    parts = F.split(F.regexp_replace(c, _DAY_FIRST, "$1/$2/$3/$4/$5/$7"), "/")
-    return F.when(c.rlike(_DAY_FIRST), _timestamp_from_parts(parts))
-
-
 def export_time_parts(c: Column) -> Column:
     """Day, month, year, hour, minute and second text of damaged day-first text, or null.
 
-    Done with one anchored pattern on the trimmed text; equivalent to
-    checking ``repair_timestamp_text(c)`` against the repaired shape.
+    Repair and check are one anchored pattern on the trimmed text.
     """
     t = strip_ws(c)
     return F.when(t.rlike(_DAMAGED_DAY_FIRST),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from builders import SIX_ORDERS, exports
-from orderlens.functions.timestamps import parse_day_first, parse_export_time, repair_timestamp_text
+from orderlens.functions.timestamps import parse_export_time
 from orderlens.operators import behavior, cleaning, kpi, star
 
 
@@ -109,14 +110,36 @@ def test_amounts_are_plain_decimals_only(spark):
     assert got == [12.4, 3.0, None, None, None, None, None, None, -2.5, 1.0, 0.5, None]
 
 
-def test_one_pattern_parse_equals_the_repair_chain(spark, medium_dir, odd_dir):
-    """The single-pattern reader agrees with the step-by-step repair on every exported text."""
+def _repaired_time(text: str | None) -> dt.datetime | None:
+    """Damaged day-first text read step by step."""
+    text = re.sub(r"[^0-9:/\-\s]", ":", (text or "").strip(), flags=re.ASCII)
+    text = re.sub(r"([0-9]{2}/[0-9]{2}/[0-9]{4})([0-9]{1,2}:)", r"\1 \2", re.sub(":+", ":", text))
+    found = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?", text)
+    try:
+        day, month, year, *clock = (int(part or 0) for part in found.groups())
+        return dt.datetime(year, month, day, *clock)
+    except (AttributeError, ValueError):  # another shape, or no such time
+        return None
+
+
+def test_times_are_read_as_by_stepwise_repair(spark, medium_dir, odd_dir):
     for d in (medium_dir, odd_dir):
         raw = spark.read.parquet(f"{d}/order_exports.parquet")
         texts = raw.select(F.col("ordered_time").alias("t")).union(raw.select("delivered_time")).distinct()
-        cmp = texts.select(parse_export_time(F.col("t")).alias("a"),
-                           parse_day_first(repair_timestamp_text(F.col("t"))).alias("b"))
-        assert cmp.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+        rows = texts.select("t", parse_export_time(F.col("t")).alias("time")).collect()
+        assert len(rows) > 100
+        assert [(r.t, r.time) for r in rows if r.time != _repaired_time(r.t)] == []
+
+
+def test_mean_gap_is_the_mean_of_the_single_gaps(spark):
+    time = lambda day, hour=12: dt.datetime(2024, 3, day, hour)
+    fact = spark.createDataFrame(
+        [(1, 7, time(1)), (1, 7, time(1)), (1, 7, time(4)), (1, None, time(2)), (1, None, time(3, 0)), (2, 7, time(9)), (3, 7, None)],
+        "customer_id long, restaurant_id int, ordered_time timestamp_ntz")
+    found = {r[0]: r[1] for r in behavior.mean_repurchase_gap(fact).collect()}
+    assert found == {1: pytest.approx((0 + 3 + 0.5) / 3), 2: None}
+    # over all people: restaurant 7 has orders on days 1, 1, 4 and 9
+    assert behavior.mean_repurchase_gap(fact, ()).first()[0] == pytest.approx((8 + 0.5) / 4)
 
 
 def test_outlier_minutes_option_and_extra_columns(spark):
