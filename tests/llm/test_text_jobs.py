@@ -238,6 +238,19 @@ def test_quality_ranks_held_out_documents(spark):
     assert quality.score_quality(docs, one_label).where(f"score < {quality.KEEP_FROM} - 1e-9").count() == 0
 
 
+def test_quality_is_fitted_to_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    good = np.arange(300) % 3 > 0
+    table = draw.normal(size=(300, 2)) + good[:, None] * [1.0, 0.5]
+    rows = spark.createDataFrame([(int(g), x.tolist()) for g, x in zip(good, table)], "label int, features array<double>")
+    model = quality.fit_preferences(rows.repartition(3), 2)
+    x = (table - table.mean(0)) / table.std(0)
+    gaps = (x[good][:, None] - x[~good]).reshape(-1, 2)
+    slope = gaps.T @ (1 / (1 + np.exp(gaps @ model.weights))) / len(gaps) - 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-3  # the loss over every pair is least
+    assert (model.score(table) < quality.KEEP_FROM).sum() == (~good).sum()
+
+
 @pytest.mark.parametrize("broadcast_windows", [1000, 0])
 def test_benchmark_passages_are_cut_out(spark, broadcast_windows):
     item = "What is the Answer to the question of life and everything?"
@@ -249,6 +262,19 @@ def test_benchmark_passages_are_cut_out(spark, broadcast_windows):
     assert [found[i].clean_text for i in range(6)] == ["Intro. ? Outro.", texts[1], None, "", "say: !", ""]
 
 
+def test_quality_is_fitted_to_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    good = np.arange(300) % 3 > 0
+    table = draw.normal(size=(300, 2)) + good[:, None] * [1.0, 0.5]
+    rows = spark.createDataFrame([(int(g), x.tolist()) for g, x in zip(good, table)], "label int, features array<double>")
+    model = quality.fit_preferences(rows.repartition(3), 2)
+    x = (table - table.mean(0)) / table.std(0)
+    gaps = (x[good][:, None] - x[~good]).reshape(-1, 2)
+    slope = gaps.T @ (1 / (1 + np.exp(gaps @ model.weights))) / len(gaps) - 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-3  # the loss over every pair is least
+    assert (model.score(table) < quality.KEEP_FROM).sum() == (~good).sum()
+
+
 @pytest.mark.parametrize("broadcast_windows", [1000, 0])
 def test_benchmark_passages_are_judged_by_row(spark, broadcast_windows):
     docs = spark.createDataFrame([(1, "a tiny item"), (1, "b"), (None, "tiny item c"), (2, "tiny words")], "doc_id long, text string").coalesce(1)
