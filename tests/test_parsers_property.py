@@ -88,3 +88,12 @@ def test_clock_reader_matches_python_rules(spark, tokens):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(tokens)], "i int, t string")
     got = [r["s"] for r in with_clock_seconds(df, "t", "s").orderBy("i").collect()]
     assert got == [python_clock_seconds(t) for t in tokens]
+
+
+def test_missing_parts_are_null_before_they_are_cast(spark):
+    # a cast of empty text raises and catches an exception for each value, which is slow
+    times = spark.createDataFrame([("12/01/2023 19:56", "3pm")], "t string, clock string")
+    read = with_clock_seconds(times.select("clock", parse_export_time(F.col("t")).alias("time")), "clock", "s")
+    plan = read._jdf.queryExecution().analyzed().toString()
+    assert plan.count("try_cast(") == plan.count("try_cast(nullif(") > 0
+    assert str(read.first()["time"]) == "2023-01-12 19:56:00" and read.first()["s"] == 15 * 3600
