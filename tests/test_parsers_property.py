@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderlens.functions.timestamps import parse_export_time, with_clock_seconds
+from orderlens.functions.text import plain_decimal
+from orderlens.functions.timestamps import parse_dash_date, parse_export_time, with_clock_seconds
 
 _WS = " \t\n\x0b\f\r"
 
@@ -97,3 +98,15 @@ def test_missing_parts_are_null_before_they_are_cast(spark):
     plan = read._jdf.queryExecution().analyzed().toString()
     assert plan.count("try_cast(") == plan.count("try_cast(nullif(") > 0
     assert str(read.first()["time"]) == "2023-01-12 19:56:00" and read.first()["s"] == 15 * 3600
+
+
+def test_readers_apply_one_pattern_once_to_each_text(spark):
+    # every further pass of a pattern over the text costs as much as the first
+    texts = ["12/01/2023 19:56", "2023-01-12 19:56:00", "2023-01-12 19:56:", "12-01-2023", "2023-01-12", " 12.50\t", "1e5"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    read = df.select("i", parse_export_time(F.col("t")).alias("time"), parse_dash_date(F.col("t")).alias("day"), plain_decimal(F.col("t")).alias("amount"))
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("rlike|regexp_", plan.lower())) == 3
+    time, day = dt.datetime(2023, 1, 12, 19, 56), dt.date(2023, 1, 12)
+    assert [tuple(r)[1:] for r in read.orderBy("i").collect()] == [
+        (time, None, None), (None, None, None), (None, None, None), (None, day, None), (None, None, None), (None, None, 12.5), (None, None, None)]
