@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import normalize_shift_type, plain_decimal, strip_ws
-from orderlens.functions.timestamps import at_seconds, minutes_between, parse_dash_date, with_clock_seconds
+from orderlens.functions.timestamps import at_seconds, clock_parts, clock_seconds, clock_token, minutes_between, parse_dash_date
 from orderlens.operators.checks import require_columns
 
 PERSON = ("customer_id",)
@@ -43,8 +43,10 @@ def parse_roster_rows(sheets: DataFrame) -> DataFrame:
     df = (sheets.withColumn("date_parsed", parse_dash_date(F.col("date")))
                 .withColumn("shift_type_std", F.lower(strip_ws(F.col("shift_type"))))
                 .withColumn("hours_num", plain_decimal(F.col("hours"))))
-    df = with_clock_seconds(df, "shift_start", "start_s")
-    return with_clock_seconds(df, "shift_end", "end_s")
+    # both clocks in one expression: two would make a generated method too long for the JVM to compile
+    parts = F.transform(F.array("shift_start", "shift_end"), lambda c: clock_parts(clock_token(c)))
+    df = df.withColumn("_clocks", F.transform(parts, clock_seconds))
+    return df.withColumns({name: F.col("_clocks")[i] for i, name in enumerate(("start_s", "end_s"))}).drop("_clocks")
 
 
 def shift_intervals(parsed: DataFrame) -> DataFrame:
