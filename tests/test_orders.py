@@ -8,9 +8,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from builders import SIX_ORDERS, exports
+from builders import SIX_ORDERS, exports, roster
 from orderlens.functions.timestamps import parse_export_time
 from orderlens.operators import behavior, cleaning, kpi, star
+from orderlens.operators.roster import parse_roster_rows
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +111,20 @@ def test_amounts_are_plain_decimals_only(spark):
     assert got == [12.4, 3.0, None, None, None, None, None, None, -2.5, 1.0, 0.5, None]
 
 
+def test_wide_parsing_is_compiled(spark, capsys, tmp_path):
+    # The JVM never compiles methods of more than 8,000 bytes: it interprets them for every row.
+    exports(spark, SIX_ORDERS).write.parquet(f"{tmp_path}/exports")
+    roster(spark, [{"shift_start": "3pm", "shift_end": "11pm"}]).write.parquet(f"{tmp_path}/roster")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show no generated code before they run
+    try:
+        cleaning.clean_exports(spark.read.parquet(f"{tmp_path}/exports"), with_order_id=True).explain("codegen")
+        parse_roster_rows(spark.read.parquet(f"{tmp_path}/roster")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)]
+    assert len(sizes) > 2 and max(sizes) <= 8000
+
+
 def _repaired_time(text: str | None) -> dt.datetime | None:
     """Damaged day-first text read step by step."""
     text = re.sub(r"[^0-9:/\-\s]", ":", (text or "").strip(), flags=re.ASCII)
