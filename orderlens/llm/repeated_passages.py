@@ -9,7 +9,8 @@ copies together without sorting the whole text:
 * Stretches that share the gram and differ are compared by a suffix array over their bytes. All
   their strings hold the gram, so one sign stands for it there.
 * Grams with very many different stretches, as at the edges of a widespread passage, would be too
-  much for one task. Their strings are counted one by one, by hash, which Spark spreads evenly.
+  much for one task. Their stretches are cut into ever smaller blocks of strings. A block goes on only
+  if the bytes that all its strings share occur in a different block too, so few get down to one string.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ GRAM_BYTES = 120
 BLOCK_BYTES = 1 << 19
 #: Bytes of different stretches with one gram that a suffix array takes.
 SUFFIX_ARRAY_BYTES = 1 << 15
+#: Neighbouring strings in a block, for each round of cutting. Each number divides the one before.
+BLOCK_STRINGS = (27, 9, 3, 1)
 _VALUES = byte_values()
 _GAP, _GRAM = b"\xff", b"\xfe"  # never in UTF-8
 
@@ -95,10 +98,10 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
 
     compared = strings.where("not many").repartition("gram").sortWithinPartitions("gram").mapInArrow(
         _by_suffix_array(length), f"doc_id {id_type}, start long, end long")
-    single = strings.where("many").mapInArrow(_each_string(length), f"doc_id {id_type}, start long, open boolean, string long")
-    again = single.groupBy("string").agg(F.count("*").alias("uses")).where("uses > 1").select("string")
-    counted = single.where("open").join(again, "string", "left_semi").select("doc_id", "start", (F.col("start") + length).alias("end"))
-    return settled.union(compared).union(counted)
+    spans = settled.union(compared)
+    for found in _by_blocks(strings.where("many").drop("many"), length):
+        spans = spans.union(found)
+    return spans
 
 
 def _with_bytes(docs: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
@@ -155,25 +158,56 @@ def _by_suffix_array(length: int):
     return compare
 
 
-def _each_string(length: int):
-    width = length - GRAM_BYTES + 1
+def _by_blocks(strings: DataFrame, length: int) -> Iterator[DataFrame]:
+    """Spans of the repeated strings in open stretches, found in rounds of smaller blocks."""
+    id_type = strings.schema["doc_id"].dataType.simpleString()
+    for width in BLOCK_STRINGS:
+        blocks = staged(strings.mapInArrow(
+            _cut_blocks(width, length), f"doc_id {id_type}, start long, gram long, open boolean, bytes binary, core long, content long"), "string-blocks")
+        contents = blocks.groupBy("core", "content").agg(F.count("*").alias("uses"), F.min(F.struct("doc_id", "start", "gram", "open", "bytes")).alias("one"))
+        whole = contents.where("uses > 1").select("core", "content")
+        yield blocks.where("open").join(whole, ["core", "content"], "left_semi").select(
+            "doc_id", "start", (F.col("start") + F.length("bytes") + (GRAM_BYTES - 1)).alias("end"))
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contents = contents.withColumn("open", F.expr("one.open and uses = 1"))
+        differing = contents.groupBy("core").agg(F.count("*").alias("contents"), F.max("open").alias("open")).where("contents > 1 and open").select("core")
+        strings = contents.join(differing, "core", "left_semi").select("one.doc_id", "one.start", "one.gram", "open", "one.bytes")
+
+
+def _cut_blocks(width: int, length: int):
+    """Cut stretches where the gram's place in the string is a multiple of ``width``.
+
+    ``core`` is the hash of the bytes that all strings of a full block share, ``content`` that of the whole block.
+    """
+    context = length - GRAM_BYTES  # bytes of a string beside its gram
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                strings = [np.frombuffer(b.as_buffer(), np.uint8) for b in part.column("bytes")]
-                sizes = np.array([len(s) for s in strings])
-                counts = sizes - width + 1
-                row = np.repeat(np.arange(len(sizes)), counts)
-                place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                starts = np.repeat(np.cumsum(sizes) - sizes, counts) + place
-                found = run_hashes(_VALUES[np.concatenate(strings)], starts, starts + width).view(np.int64) ^ part.column("gram").to_numpy()[row]
+            for low in range(0, batch.num_rows, 1000):
+                part = batch.slice(low, 1000)
+                strings = [b.as_py() for b in part.column("bytes")]
+                data = b"".join(strings)
+                values = np.frombuffer(data, np.uint8)
+                offsets = np.cumsum([0, *map(len, strings)])
+                signs = np.flatnonzero(values == _GRAM[0])  # one in each stretch
+                last = signs - offsets[:-1]  # place of the gram in the first string, which falls from string to string
+                first = last - (np.diff(offsets) - context - 1)
+                counts = last // width - first // width + 1
+                row = np.repeat(np.arange(len(strings)), counts)
+                block = (first // width)[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                lowest, highest = block * width, block * width + width - 1
+                starts = signs[row] - np.minimum(highest, last[row])
+                ends = signs[row] - np.maximum(lowest, first[row]) + context + 1
+                gram = part.column("gram").to_numpy()[row]
+                core = run_hashes(_VALUES[values], signs[row] - lowest, signs[row] + 1 + np.maximum(context - highest, 0))
+                content = run_hashes(_VALUES[values], starts, ends)
                 yield pa.record_batch(
-                    [part.column("doc_id").take(pa.array(row)), pa.array(part.column("start").to_numpy()[row] + place), part.column("open").take(pa.array(row)),
-                     pa.array(found)], names=["doc_id", "start", "open", "string"])
+                    [part.column("doc_id").take(pa.array(row)), pa.array(part.column("start").to_numpy()[row] + starts - offsets[row]), pa.array(gram),
+                     part.column("open").take(pa.array(row)), pa.array([data[i:j] for i, j in zip(starts, ends)], pa.binary()),
+                     pa.array(core.view(np.int64) ^ gram), pa.array(content.view(np.int64) ^ gram)],
+                    names=["doc_id", "start", "gram", "open", "bytes", "core", "content"])
 
-    return hashes
+    return cut
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = PASSAGE_BYTES) -> DataFrame:

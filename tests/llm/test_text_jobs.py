@@ -204,6 +204,17 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, suffix_array_by
         assert (rows[doc].n_removed, rows[doc].n_spans) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_edges_of_widespread_passages_take_few_rows(spark, monkeypatch):
+    """Made-up texts: many copies of a passage, each with one word changed, between words of their own."""
+    monkeypatch.setattr(repeated_passages, "SUFFIX_ARRAY_BYTES", 0)
+    passage, n = _words(41, 150).split(), 60
+    texts = [" ".join([_words(100 + i, 20), *passage[:i + 40], f"changed{i}", *passage[i + 41:], _words(200 + i, 20)]) for i in range(n)]
+    spans = repeated_passages.repeated_spans(_docs(spark, texts)).collect()
+    covered = {(s.doc_id, at) for s in spans for at in range(s.start, s.end)}
+    assert len(covered) > n * 700
+    assert len(spans) < n * 60
+
+
 def test_url_rules_follow_the_longest_fit(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("Example.net", "/en/", "allow"), ("example.net", "/en/ads/", "block"), ("net", "/", "allow")], "host string, path string, verdict string")
